@@ -137,6 +137,18 @@ def audit(
     require_columns(scored, [label, prediction, group, *by], "scored table")
     by = list(by)
     counts = confusion(scored, [*by, group], label, prediction)
+    return audit_from_counts(counts, group, threshold, min_group_size, by)
+
+
+def audit_from_counts(
+    counts: DataFrame,
+    group: str = "CODE_GENDER",
+    threshold: float = 0.05,
+    min_group_size: int = 1,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """The audit table from confusion counts per group (see `confusion`), which add up."""
+    by = list(by)
     table = rates(_with_overall(counts, [*by, group], group))
     eligible = (~F.col("is_overall")) & F.col("group").isNotNull() & (F.col("n") >= F.lit(min_group_size))
     w = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
@@ -194,7 +206,11 @@ def metrics_by_period(
 ) -> DataFrame:
     """Per period with events: one row per group value and one overall row."""
     with_p = scored.withColumn(period_name, period)
-    counts = confusion(with_p, [period_name, group], label, prediction)
+    return period_metrics_from_counts(confusion(with_p, [period_name, group], label, prediction), period_name, group)
+
+
+def period_metrics_from_counts(counts: DataFrame, period_name: str, group: str = "CODE_GENDER") -> DataFrame:
+    """Per-period rows (per group and overall) from confusion counts per (period, group)."""
     table = rates(_with_overall(counts, [period_name, group], group))
     return table.select(period_name, "group", "is_overall", "n", "accuracy", "false_positive_rate")
 

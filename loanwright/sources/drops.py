@@ -36,6 +36,15 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # The archive member that holds the labelled applications.
 WANTED_MEMBER = "application_train.csv"
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# The documented layout of an application drop, with the type each column takes. It is the
+# schema of the result when no file supplies a header, and the fixed schema of the
+# continuous ingest, where types cannot wait for all files.
+APPLICATION_DROP_SCHEMA = (
+    "path string, SK_ID_CURR bigint, TARGET bigint, NAME_CONTRACT_TYPE string, CODE_GENDER string, "
+    "AMT_INCOME_TOTAL double, AMT_CREDIT double, AMT_ANNUITY double, NAME_INCOME_TYPE string, "
+    "DAYS_BIRTH bigint, DAYS_EMPLOYED bigint, OCCUPATION_TYPE string, ORGANIZATION_TYPE string, "
+    "EXT_SOURCE_2 double, EXT_SOURCE_3 double, COMMENT_CODE bigint, LEGACY_SCORE double"
+)
 
 
 def list_drops(spark: SparkSession, pattern: str) -> DataFrame:
@@ -130,12 +139,37 @@ def apply_text_types(records: DataFrame, types: dict[str, str]) -> DataFrame:
     return records.select(*out)
 
 
-def read_drops(drops: DataFrame, member: str = WANTED_MEMBER, kinds: Sequence[str] = ("csv", "zip")) -> DataFrame:
-    """Typed table of every record of the chosen drops: path, then the header columns."""
+def read_drops(
+    drops: DataFrame,
+    member: str = WANTED_MEMBER,
+    kinds: Sequence[str] = ("csv", "zip"),
+    empty_schema: str = APPLICATION_DROP_SCHEMA,
+) -> DataFrame:
+    """Typed table of every record of the chosen drops: path, then the header columns.
+
+    With no file to read, the result is empty with `empty_schema`.
+    """
     records, names = drop_records(select_drops(drops, kinds), member)
+    if not names:
+        return drops.sparkSession.createDataFrame([], empty_schema)
     return apply_text_types(records, infer_text_types(records, names))
 
 
+def read_drops_as(drops: DataFrame, schema: str = APPLICATION_DROP_SCHEMA, member: str = WANTED_MEMBER) -> DataFrame:
+    """Records of the drops cast to a fixed schema; a value that does not fit is NULL.
+
+    Types need no look at other files, so each batch of a stream can be typed on its own.
+    """
+    spark = drops.sparkSession
+    target = spark.createDataFrame([], schema).schema
+    records, names = drop_records(select_drops(drops), member)
+    out = []
+    for f in target.fields:
+        c = F.col(f"`{f.name}`") if f.name in records.columns else F.lit(None)
+        out.append(c.try_cast(f.dataType).alias(f.name) if f.dataType.simpleString() != "string" else c.cast("string").alias(f.name))
+    return records.select(*out)
+
+
 def drop_column_types(drops: DataFrame, member: str = WANTED_MEMBER) -> DataFrame:
     """Per header column of all drops: 1-based position and decided type."""
     records, names = drop_records(select_drops(drops), member)
