@@ -24,7 +24,7 @@ from loanwright.functions.columns import (
     numeric_columns,
     present,
 )
-from loanwright.operators.quantiles import exact_medians
+from loanwright.operators.quantiles import exact_medians, quantile_summary
 
 
 @dataclass(frozen=True)
@@ -87,11 +87,20 @@ def fit_fills(
     names = [c for c in (df.columns if columns is None else columns) if c not in skip]
     nested = (T.StructType, T.ArrayType, T.MapType, T.BinaryType)
     names = [c for c in names if not isinstance(field_type(df, c), nested)]
-    total, nonnull = census(df, names)
+    numeric = [c for c in names if is_numeric(field_type(df, c))]
+    rest = [c for c in names if c not in set(numeric)]
+    extra = [F.count(F.lit(1)), *[F.count(present(df, c)) for c in rest]]
+
+    def needed(column: str, n: int, ex: list) -> bool:
+        return n > 0 and (not only_gaps or n < ex[0])
+
+    summary = quantile_summary(df, numeric, [0.5], extra=extra, wanted=needed)
+    total = int(summary.extra[0])
+    nonnull = {**summary.counts, **{c: int(summary.extra[1 + i]) for i, c in enumerate(rest)}}
     keep = [c for c in names if nonnull[c] > 0 and (not only_gaps or nonnull[c] < total)]
-    nums = [c for c in keep if is_numeric(field_type(df, c))]
+    nums = [c for c in keep if c in set(numeric)]
     others = [c for c in keep if c not in set(nums)]
-    med = exact_medians(df, nums) if nums else {}
+    med = {c: summary.values[c][0] for c in nums}
     modes = {r["column"]: r["mode"] for r in column_modes(df, others).collect()} if others else {}
     fills = []
     for c in keep:

@@ -6,11 +6,13 @@ bracketed selection:
 
 1. one aggregate gives every column's count, min, max and a `percentile_approx` bracket
    around each wanted rank (bounded sketch memory, partial aggregation);
-2. one aggregate counts the values below and inside each bracket, which proves the bracket
-   holds the wanted ranks (a bracket that is too wide is narrowed with another sketch over
-   its own values, one that misses is widened);
-3. only the values inside the brackets are grouped, and a window over those few distinct
-   values picks the exact order statistics, which are interpolated linearly.
+2. one pass groups the values inside each bracket (values below it collapse into a single
+   count per bracket before the shuffle), and a window over those few distinct values picks
+   the exact order statistics, which are interpolated linearly.
+
+A bracket that could hold too many values for one task (a column of hundreds of millions of
+values) is first narrowed with a sketch over its own values, and one that misses its ranks
+is widened; both are proven with counts before the selection.
 
 The result is the same as sorting every value: for an even count the median is the mean of
 the two middle values.
@@ -68,6 +70,18 @@ def _lerp(a: float, b: float, t: float) -> float:
     return a + (b - a) * t
 
 
+@dataclass
+class QuantileSummary:
+    """Quantiles per column, with each column's non-null count, min and max, and the values
+    of any extra aggregates computed in the same first pass."""
+
+    values: dict[str, list[float | None]]
+    counts: dict[str, int]
+    extra: list
+    mins: dict[str, float | None] = None
+    maxs: dict[str, float | None] = None
+
+
 def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
@@ -81,10 +95,31 @@ def exact_quantiles(
     None. Returns {column: [value per prob]} on the driver: the result is two numbers per
     column and probability, whatever the size of the data.
     """
+    return quantile_summary(df, columns, probs, accuracy=accuracy, max_bracket_rows=max_bracket_rows).values
+
+
+def quantile_summary(
+    df: DataFrame,
+    columns: Sequence[str],
+    probs: Sequence[float],
+    extra: Sequence = (),
+    accuracy: int = DEFAULT_ACCURACY,
+    max_bracket_rows: int = MAX_BRACKET_ROWS,
+    wanted=None,
+) -> QuantileSummary:
+    """Exact quantiles plus `extra` aggregate columns over df, in two passes for most data.
+
+    Pass one computes counts, extremes, sketch brackets and the extra aggregates; pass two
+    counts the values below each bracket and picks the order statistics inside it. Only
+    when a bracket could hold more than `max_bracket_rows` values (very large columns) is it
+    narrowed first, one more pass per narrowing round.
+    """
     columns = list(columns)
     probs = [float(p) for p in probs]
+    extra = list(extra)
     if not columns:
-        return {}
+        row = df.agg(*extra).first() if extra else None
+        return QuantileSummary({}, {}, list(row) if row is not None else [])
     eps = 1.0 / accuracy
     vals = [present(df, c).cast("double") for c in columns]
     base = df.select(*[v.alias(f"v{i}") for i, v in enumerate(vals)])
@@ -93,10 +128,12 @@ def exact_quantiles(
     inner = sorted({min(1.0, max(0.0, p + s * 3 * eps)) for p in probs if 0.0 < p < 1.0 for s in (-1, 1)})
     aggs = []
     for i in range(len(columns)):
-        aggs += [F.count(v[i]), F.min(v[i]), F.max(v[i])]
+        aggs += [F.count(vals[i]), F.min(vals[i]), F.max(vals[i])]
         if inner:
-            aggs.append(F.percentile_approx(v[i], inner, accuracy))
-    row = base.agg(*aggs).first()
+            aggs.append(F.percentile_approx(vals[i], inner, accuracy))
+    full = df.agg(*aggs, *extra).first()
+    row = full[: len(aggs)]
+    extra_vals = list(full[len(aggs) :])
     step = 4 if inner else 3
     stats = []
     for i in range(len(columns)):
@@ -107,6 +144,8 @@ def exact_quantiles(
     out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
     pending: list[tuple[_Target, int]] = []
     for i, (n, mn, mx, approx) in enumerate(stats):
+        if wanted is not None and not wanted(columns[i], int(n or 0), extra_vals):
+            continue
         for j, p in enumerate(probs):
             if not n:
                 continue
@@ -122,13 +161,24 @@ def exact_quantiles(
             hi = mx if hi_p >= 1.0 else approx.get(hi_p, mx)
             pending.append((_Target(i, p, int(n), lo, hi, margin=3 * eps), j))
 
-    _settle_brackets(base, v, pending, stats, accuracy, max_bracket_rows)
-
-    chosen = _select(base, v, [t for t, _ in pending])
+    big = [(t, j) for t, j in pending if 2 * t.margin * t.n > max_bracket_rows]
+    if big:
+        _settle_brackets(base, v, big, stats, accuracy, max_bracket_rows)
+    targets = [t for t, _ in pending]
+    chosen = _select_counted(base, v, targets)
+    missed = [(t, j) for (t, j), c in zip(pending, chosen) if c is None]
+    if missed:
+        _settle_brackets(base, v, missed, stats, accuracy, max_bracket_rows)
+        again = _select(base, v, [t for t, _ in missed])
+        fixed = {id(t): c for (t, _), c in zip(missed, again)}
+        chosen = [fixed.get(id(t), c) for t, c in zip(targets, chosen)]
     for idx, (t, j) in enumerate(pending):
         a, b = chosen[idx]
         out[columns[t.column]][j] = _lerp(a, b, t.h - t.k_lo)
-    return out
+    counts = {c: int(stats[i][0] or 0) for i, c in enumerate(columns)}
+    mins = {c: stats[i][1] for i, c in enumerate(columns)}
+    maxs = {c: stats[i][2] for i, c in enumerate(columns)}
+    return QuantileSummary(out, counts, extra_vals, mins, maxs)
 
 
 def _count_brackets(base: DataFrame, v, targets: list[_Target]) -> None:
@@ -241,6 +291,47 @@ def _select(base: DataFrame, v, targets: list[_Target]) -> list[tuple[float, flo
     return [(res[p][0], res[p][1]) for p in range(len(targets))]
 
 
+def _select_counted(base: DataFrame, v, targets: list[_Target]) -> list[tuple[float, float] | None]:
+    """Count below each bracket and pick the order statistics inside it, in one pass.
+
+    Values below a bracket collapse into one NULL-valued row per target (map-side), which
+    sorts first, so running counts over the bracket start at the count below it. A target
+    whose ranks fall outside its bracket gives None.
+    """
+    if not targets:
+        return []
+    cells = []
+    for pid, t in enumerate(targets):
+        x = v[t.column]
+        cells.append(
+            F.when(x < F.lit(t.lo), F.struct(F.lit(pid).alias("pid"), F.lit(None).cast("double").alias("x")))
+            .when(x <= F.lit(t.hi), F.struct(F.lit(pid).alias("pid"), x.alias("x")))
+        )
+    counted = (
+        base.select(F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull())).alias("c"))
+        .select("c.pid", "c.x")
+        .groupBy("pid", "x")
+        .count()
+    )
+    w = Window.partitionBy("pid").orderBy(F.col("x").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("upto", F.sum("count").over(w)).withColumn("start", F.col("upto") - F.col("count"))
+    offsets = base.sparkSession.createDataFrame(
+        [(pid, t.k_lo, t.k_hi) for pid, t in enumerate(targets)], "pid int, r_lo long, r_hi long"
+    )
+    hit_lo = (F.col("start") <= F.col("r_lo")) & (F.col("r_lo") < F.col("upto"))
+    hit_hi = (F.col("start") <= F.col("r_hi")) & (F.col("r_hi") < F.col("upto"))
+    picked = ranked.join(F.broadcast(offsets), "pid").where(hit_lo | hit_hi).select("pid", "x", "start", "upto", "r_lo", "r_hi").collect()
+    res: dict[int, list[float | None]] = {pid: [None, None] for pid in range(len(targets))}
+    for r in picked:
+        if r["x"] is None:
+            continue
+        if r["start"] <= r["r_lo"] < r["upto"]:
+            res[r["pid"]][0] = r["x"]
+        if r["start"] <= r["r_hi"] < r["upto"]:
+            res[r["pid"]][1] = r["x"]
+    return [(a, b) if a is not None and b is not None else None for a, b in (res[p] for p in range(len(targets)))]
+
+
 def exact_medians(df: DataFrame, columns: Sequence[str], **kw) -> dict[str, float | None]:
     """Exact median of each column's non-null values (mean of the middle two for even counts)."""
     q = exact_quantiles(df, columns, [0.5], **kw)
