@@ -20,6 +20,31 @@ def col(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def double_sql(x: float) -> str:
+    """A double as a SQL literal that reads back to exactly the same value."""
+    if x != x or x in (float("inf"), float("-inf")):
+        return f"CAST('{x}' AS DOUBLE)"
+    return f"{x!r}D"
+
+
+def text_sql(value: str) -> str:
+    """A string as a SQL literal."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def present_sql(df: DataFrame, name: str) -> str:
+    """SQL text of the column with NaN read as missing (see `present`)."""
+    q = quoted(name)
+    if is_floating(field_type(df, name)):
+        return f"(CASE WHEN isnan({q}) THEN NULL ELSE {q} END)"
+    return q
+
+
 def is_numeric(dt: T.DataType) -> bool:
     """Integer, decimal or floating type. Booleans are not numbers here."""
     return isinstance(dt, T.NumericType)
@@ -100,11 +125,5 @@ def long_format(df: DataFrame, names: Sequence[str], value_type: str = "string")
     """
     if not names:
         return df.sparkSession.createDataFrame([], f"column string, value {value_type}")
-    cells = [
-        F.struct(F.lit(n).alias("column"), present(df, n).cast(value_type).alias("value")) for n in names
-    ]
-    return (
-        df.select(F.explode(F.array(*cells)).alias("cell"))
-        .select("cell.column", "cell.value")
-        .where(F.col("value").isNotNull())
-    )
+    cells = [f"named_struct('column', {text_sql(n)}, 'value', CAST({present_sql(df, n)} AS {value_type}))" for n in names]
+    return df.selectExpr(f"inline(array({', '.join(cells)}))").where(F.col("value").isNotNull())

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanwright.functions.columns import col, field_type, log, present
+from loanwright.functions.columns import col, double_sql, field_type, log, present, quoted, text_sql
 
 # The credit data's "no date" marker, in day-offset columns.
 NO_DATE = 365243
@@ -31,6 +31,16 @@ def _normalise(mapping: Mapping[str, object]) -> dict[str, list]:
     return out
 
 
+def _value_sql(v) -> str:
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return str(v)
+    if isinstance(v, float):
+        return double_sql(v)
+    return text_sql(str(v))
+
+
 def _sentinel_test(df: DataFrame, name: str, values: Sequence) -> F.Column:
     dt = field_type(df, name)
     return col(name).isin([F.lit(v).cast(dt) for v in values])
@@ -50,15 +60,14 @@ def null_sentinels(df: DataFrame, mapping: Mapping[str, object]) -> DataFrame:
         return df
     out = []
     for f in df.schema.fields:
+        q = quoted(f.name)
         if f.name in spec:
-            out.append(
-                F.when(_sentinel_test(df, f.name, spec[f.name]), F.lit(None).cast(f.dataType))
-                .otherwise(col(f.name))
-                .alias(f.name)
-            )
+            t = f.dataType.simpleString()
+            listed = ", ".join(f"CAST({_value_sql(v)} AS {t})" for v in spec[f.name])
+            out.append(f"CASE WHEN {q} IN ({listed}) THEN CAST(NULL AS {t}) ELSE {q} END AS {q}")
         else:
-            out.append(col(f.name))
-    return df.select(*out)
+            out.append(q)
+    return df.selectExpr(*out)
 
 
 def count_sentinels(df: DataFrame, mapping: Mapping[str, object]) -> DataFrame:

@@ -23,6 +23,10 @@ from loanwright.functions.columns import (
     non_numeric_columns,
     numeric_columns,
     present,
+    double_sql,
+    present_sql,
+    quoted,
+    text_sql,
 )
 from loanwright.operators.quantiles import exact_medians, quantile_summary
 
@@ -66,12 +70,6 @@ def column_medians(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return df.sparkSession.createDataFrame([(n, med[n]) for n in names], "column string, median double")
 
 
-def census(df: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, int]]:
-    """Row count and non-null count per column (NaN counts as missing), in one aggregate."""
-    row = df.agg(F.count(F.lit(1)), *[F.count(present(df, c)) for c in columns]).first()
-    return int(row[0]), {c: int(row[i + 1]) for i, c in enumerate(columns)}
-
-
 def fit_fills(
     df: DataFrame,
     columns: Iterable[str] | None = None,
@@ -89,7 +87,7 @@ def fit_fills(
     names = [c for c in names if not isinstance(field_type(df, c), nested)]
     numeric = [c for c in names if is_numeric(field_type(df, c))]
     rest = [c for c in names if c not in set(numeric)]
-    extra = [F.count(F.lit(1)), *[F.count(present(df, c)) for c in rest]]
+    extra = ["count(1)", *[f"count({present_sql(df, c)})" for c in rest]]
 
     def needed(column: str, n: int, ex: list) -> bool:
         return n > 0 and (not only_gaps or n < ex[0])
@@ -131,22 +129,22 @@ def apply_fills(df: DataFrame, fills: Sequence[Fill], widen_only_gaps: bool = Tr
     widen = {c for c, f in spec.items() if f.kind == "median" and is_integral(field_type(df, c))}
     if widen and widen_only_gaps:
         names = sorted(widen)
-        row = df.agg(*[F.count_if(col(c).isNull()) for c in names]).first()
+        row = df.selectExpr(*[f"count_if({quoted(c)} IS NULL)" for c in names]).first()
         widen = {c for i, c in enumerate(names) if row[i] > 0}
         spec = {c: f for c, f in spec.items() if c not in set(names) - widen}
     out = []
     for fld in df.schema.fields:
         c = fld.name
         if c not in spec:
-            out.append(col(c))
+            out.append(quoted(c))
             continue
         f = spec[c]
         if f.kind == "median":
-            dt = T.DoubleType() if (c in widen or not isinstance(fld.dataType, (T.FloatType, T.DoubleType))) else fld.dataType
-            out.append(F.coalesce(present(df, c).cast(dt), F.lit(f.median).cast(dt)).alias(c))
+            dt = "double" if (c in widen or not isinstance(fld.dataType, (T.FloatType, T.DoubleType))) else fld.dataType.simpleString()
+            out.append(f"coalesce(CAST({present_sql(df, c)} AS {dt}), CAST({double_sql(f.median)} AS {dt})) AS {quoted(c)}")
         else:
-            out.append(F.coalesce(col(c), F.lit(f.mode).cast(fld.dataType)).alias(c))
-    return df.select(*out)
+            out.append(f"coalesce({quoted(c)}, CAST({text_sql(f.mode)} AS {fld.dataType.simpleString()})) AS {quoted(c)}")
+    return df.selectExpr(*out)
 
 
 def impute(df: DataFrame, numeric: bool = True, other: bool = True, exclude: Iterable[str] = ()) -> DataFrame:

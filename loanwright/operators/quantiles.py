@@ -6,9 +6,9 @@ bracketed selection:
 
 1. one aggregate gives every column's count, min, max and a `percentile_approx` bracket
    around each wanted rank (bounded sketch memory, partial aggregation);
-2. one pass groups the values inside each bracket (values below it collapse into a single
-   count per bracket before the shuffle), and a window over those few distinct values picks
-   the exact order statistics, which are interpolated linearly.
+2. one pass groups the values inside each column's brackets (values below a bracket
+   collapse into a single count before the shuffle), and a running count over those few
+   distinct values picks the exact order statistics, which are interpolated linearly.
 
 A bracket that could hold too many values for one task (a column of hundreds of millions of
 values) is first narrowed with a sketch over its own values, and one that misses its ranks
@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanwright.functions.columns import present
+from loanwright.functions.columns import double_sql, present_sql
 
 DEFAULT_ACCURACY = 10_000
 # Largest number of values a bracket may hold before it is narrowed further.
@@ -118,20 +118,21 @@ def quantile_summary(
     probs = [float(p) for p in probs]
     extra = list(extra)
     if not columns:
-        row = df.agg(*extra).first() if extra else None
+        row = df.agg(*[F.expr(e) if isinstance(e, str) else e for e in extra]).first() if extra else None
         return QuantileSummary({}, {}, list(row) if row is not None else [])
     eps = 1.0 / accuracy
-    vals = [present(df, c).cast("double") for c in columns]
-    base = df.select(*[v.alias(f"v{i}") for i, v in enumerate(vals)])
-    v = [F.col(f"v{i}") for i in range(len(columns))]
+    vals = [f"CAST({present_sql(df, c)} AS DOUBLE)" for c in columns]
+    base = df.selectExpr(*[f"{e} AS v{i}" for i, e in enumerate(vals)])
+    v = [f"v{i}" for i in range(len(columns))]
 
     inner = sorted({min(1.0, max(0.0, p + s * 3 * eps)) for p in probs if 0.0 < p < 1.0 for s in (-1, 1)})
     aggs = []
+    fractions = ", ".join(double_sql(f) for f in inner)
     for i in range(len(columns)):
-        aggs += [F.count(vals[i]), F.min(vals[i]), F.max(vals[i])]
+        aggs += [f"count({vals[i]})", f"min({vals[i]})", f"max({vals[i]})"]
         if inner:
-            aggs.append(F.percentile_approx(vals[i], inner, accuracy))
-    full = df.agg(*aggs, *extra).first()
+            aggs.append(f"percentile_approx({vals[i]}, array({fractions}), {accuracy})")
+    full = df.agg(*[F.expr(a) for a in aggs], *[F.expr(e) if isinstance(e, str) else e for e in extra]).first()
     row = full[: len(aggs)]
     extra_vals = list(full[len(aggs) :])
     step = 4 if inner else 3
@@ -187,9 +188,10 @@ def _count_brackets(base: DataFrame, v, targets: list[_Target]) -> None:
     aggs = []
     for t in targets:
         x = v[t.column]
-        aggs.append(F.count_if(x < F.lit(t.lo)))
-        aggs.append(F.count_if((x >= F.lit(t.lo)) & (x <= F.lit(t.hi))))
-    row = base.agg(*aggs).first()
+        lo, hi = double_sql(t.lo), double_sql(t.hi)
+        aggs.append(f"count_if({x} < {lo})")
+        aggs.append(f"count_if({x} >= {lo} AND {x} <= {hi})")
+    row = base.selectExpr(*aggs).first()
     for k, t in enumerate(targets):
         t.below, t.within = int(row[2 * k]), int(row[2 * k + 1])
 
@@ -225,8 +227,8 @@ def _rebracket_from_sketch(base, v, targets, accuracy, stats) -> None:
     for t in targets:
         lo_p = min(1.0, max(0.0, t.prob - t.margin))
         hi_p = min(1.0, max(0.0, t.prob + t.margin))
-        aggs.append(F.percentile_approx(v[t.column], [lo_p, hi_p], accuracy))
-    row = base.agg(*aggs).first()
+        aggs.append(f"percentile_approx({v[t.column]}, array({double_sql(lo_p)}, {double_sql(hi_p)}), {accuracy})")
+    row = base.selectExpr(*aggs).first()
     for k, t in enumerate(targets):
         _, mn, mx, _ = stats[t.column]
         lo, hi = row[k]
@@ -240,11 +242,11 @@ def _narrow(base, v, targets, accuracy) -> None:
     aggs = []
     for t in targets:
         x = v[t.column]
-        inside = F.when((x >= F.lit(t.lo)) & (x <= F.lit(t.hi)), x)
+        inside = f"CASE WHEN {x} >= {double_sql(t.lo)} AND {x} <= {double_sql(t.hi)} THEN {x} END"
         lo_f = max(0.0, (t.k_lo - t.below) / t.within - 3 * eps)
         hi_f = min(1.0, (t.k_hi - t.below) / t.within + 3 * eps)
-        aggs.append(F.percentile_approx(inside, [lo_f, hi_f], accuracy))
-    row = base.agg(*aggs).first()
+        aggs.append(f"percentile_approx({inside}, array({double_sql(lo_f)}, {double_sql(hi_f)}), {accuracy})")
+    row = base.selectExpr(*aggs).first()
     for k, t in enumerate(targets):
         lo, hi = row[k]
         if lo is not None and hi is not None and (lo, hi) != (t.lo, t.hi):
@@ -260,10 +262,12 @@ def _select(base: DataFrame, v, targets: list[_Target]) -> list[tuple[float, flo
     cells = []
     for pid, t in enumerate(targets):
         x = v[t.column]
-        cells.append(F.when((x >= F.lit(t.lo)) & (x <= F.lit(t.hi)), F.struct(F.lit(pid).alias("pid"), x.alias("x"))))
+        cells.append(
+            f"CASE WHEN {x} >= {double_sql(t.lo)} AND {x} <= {double_sql(t.hi)} THEN named_struct('pid', {pid}, 'x', {x}) END"
+        )
     counted = (
-        base.select(F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull())).alias("c"))
-        .select("c.pid", "c.x")
+        base.selectExpr(f"inline(array({', '.join(cells)}))")
+        .where(F.col("pid").isNotNull())
         .groupBy("pid", "x")
         .count()
     )
@@ -291,44 +295,66 @@ def _select(base: DataFrame, v, targets: list[_Target]) -> list[tuple[float, flo
     return [(res[p][0], res[p][1]) for p in range(len(targets))]
 
 
+def _merged_intervals(targets: list[_Target]) -> list[tuple[float, float]]:
+    spans = sorted((t.lo, t.hi) for t in targets)
+    out: list[list[float]] = []
+    for lo, hi in spans:
+        if out and lo <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], hi)
+        else:
+            out.append([lo, hi])
+    return [(a, b) for a, b in out]
+
+
 def _select_counted(base: DataFrame, v, targets: list[_Target]) -> list[tuple[float, float] | None]:
     """Count below each bracket and pick the order statistics inside it, in one pass.
 
-    Values below a bracket collapse into one NULL-valued row per target (map-side), which
-    sorts first, so running counts over the bracket start at the count below it. A target
-    whose ranks fall outside its bracket gives None.
+    Each row gives at most one cell per column: a value inside one of the column's (merged)
+    brackets keeps its value; a value below a bracket becomes a marker placed just before
+    that bracket, so markers collapse into one count per gap before the shuffle; values
+    above the last bracket are dropped. A running count per column then gives every value's
+    rank. A target whose ranks fall outside its bracket gives None.
     """
     if not targets:
         return []
-    cells = []
+    by_col: dict[int, list[int]] = {}
     for pid, t in enumerate(targets):
-        x = v[t.column]
-        cells.append(
-            F.when(x < F.lit(t.lo), F.struct(F.lit(pid).alias("pid"), F.lit(None).cast("double").alias("x")))
-            .when(x <= F.lit(t.hi), F.struct(F.lit(pid).alias("pid"), x.alias("x")))
-        )
+        by_col.setdefault(t.column, []).append(pid)
+    cells = []
+    for cid, pids in by_col.items():
+        x = v[cid]
+        branches = []
+        for lo, hi in _merged_intervals([targets[p] for p in pids]):
+            branches.append(f"WHEN {x} < {double_sql(lo)} THEN named_struct('cid', {cid}, 'key', {double_sql(lo)}, 'kind', 0)")
+            branches.append(f"WHEN {x} <= {double_sql(hi)} THEN named_struct('cid', {cid}, 'key', {x}, 'kind', 1)")
+        cells.append(f"CASE {' '.join(branches)} END")
     counted = (
-        base.select(F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull())).alias("c"))
-        .select("c.pid", "c.x")
-        .groupBy("pid", "x")
+        base.selectExpr(f"inline(array({', '.join(cells)}))")
+        .where(F.col("cid").isNotNull())
+        .groupBy("cid", "key", "kind")
         .count()
     )
-    w = Window.partitionBy("pid").orderBy(F.col("x").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy("cid").orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counted.withColumn("upto", F.sum("count").over(w)).withColumn("start", F.col("upto") - F.col("count"))
     offsets = base.sparkSession.createDataFrame(
-        [(pid, t.k_lo, t.k_hi) for pid, t in enumerate(targets)], "pid int, r_lo long, r_hi long"
+        [(pid, t.column, t.k_lo, t.k_hi) for pid, t in enumerate(targets)], "pid int, cid int, r_lo long, r_hi long"
     )
     hit_lo = (F.col("start") <= F.col("r_lo")) & (F.col("r_lo") < F.col("upto"))
     hit_hi = (F.col("start") <= F.col("r_hi")) & (F.col("r_hi") < F.col("upto"))
-    picked = ranked.join(F.broadcast(offsets), "pid").where(hit_lo | hit_hi).select("pid", "x", "start", "upto", "r_lo", "r_hi").collect()
+    picked = (
+        ranked.join(F.broadcast(offsets), "cid")
+        .where(hit_lo | hit_hi)
+        .select("pid", "key", "kind", "start", "upto", "r_lo", "r_hi")
+        .collect()
+    )
     res: dict[int, list[float | None]] = {pid: [None, None] for pid in range(len(targets))}
     for r in picked:
-        if r["x"] is None:
+        if r["kind"] != 1:
             continue
         if r["start"] <= r["r_lo"] < r["upto"]:
-            res[r["pid"]][0] = r["x"]
+            res[r["pid"]][0] = r["key"]
         if r["start"] <= r["r_hi"] < r["upto"]:
-            res[r["pid"]][1] = r["x"]
+            res[r["pid"]][1] = r["key"]
     return [(a, b) if a is not None and b is not None else None for a, b in (res[p] for p in range(len(targets)))]
 
 

@@ -22,7 +22,10 @@ from loanwright.functions.columns import (
     is_numeric,
     log,
     present,
+    present_sql,
+    quoted,
     require_columns,
+    text_sql,
 )
 
 STATS = ("MEAN", "SUM", "MAX", "MIN", "COUNT")
@@ -44,17 +47,15 @@ def measures_frame(spark, tables: Mapping[str, DataFrame], key: str = "SK_ID_CUR
     return spark.createDataFrame(rows, "table string, column string, position int, type string")
 
 
-def _stat(df: DataFrame, name: str, stat: str):
-    v = present(df, name)
-    if stat == "MEAN":
-        return F.avg(v)
-    if stat == "SUM":
-        return F.coalesce(F.sum(v), F.lit(0))
-    if stat == "MAX":
-        return F.max(v)
-    if stat == "MIN":
-        return F.min(v)
-    return F.count(v)
+def _stat(df: DataFrame, name: str, stat: str) -> str:
+    v = present_sql(df, name)
+    return {
+        "MEAN": f"avg({v})",
+        "SUM": f"coalesce(sum({v}), 0)",
+        "MAX": f"max({v})",
+        "MIN": f"min({v})",
+        "COUNT": f"count({v})",
+    }[stat]
 
 
 def rollup_features(
@@ -75,7 +76,7 @@ def rollup_features(
     names = list(columns) if columns is not None else measures(df, key, exclude)
     if not names:
         raise ValueError(f"{prefix} table has no numeric column to aggregate")
-    aggs = [_stat(df, n, s).alias(f"{prefix}_{n}_{s}") for n in names for s in stats]
+    aggs = [F.expr(f"{_stat(df, n, s)} AS {quoted(f'{prefix}_{n}_{s}')}") for n in names for s in stats]
     return df.where(col(key).isNotNull()).groupBy(col(key).alias(key)).agg(*aggs)
 
 
@@ -120,7 +121,7 @@ def category_counts(
     Other and missing values count nowhere; a value never seen gives 0.
     """
     require_columns(df, [key, column])
-    aggs = [F.count_if(col(column) == F.lit(v)).alias(f"{prefix}_{_label(v)}_COUNT") for v in values]
+    aggs = [F.expr(f"count_if({quoted(column)} = {text_sql(v)}) AS {quoted(f'{prefix}_{_label(v)}_COUNT')}") for v in values]
     return df.where(col(key).isNotNull()).groupBy(col(key).alias(key)).agg(*aggs)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanwright.functions.columns import col, field_type, is_numeric, present, type_class
+from loanwright.functions.columns import field_type, is_numeric, present_sql, quoted, text_sql, type_class
 from loanwright.operators.impute import value_counts
 
 SCHEMA_SCHEMA = "column string, type string, required boolean, is_boolean boolean, domain array<string>"
@@ -40,12 +40,12 @@ def infer_schema(df: DataFrame, max_domain: int = 100) -> DataFrame:
 def infer_rules(df: DataFrame, max_domain: int = 100) -> list[ColumnRule]:
     names = df.columns
     kinds = {n: type_class(field_type(df, n)) for n in names}
-    aggs = [F.count(F.lit(1))]
+    aggs = ["count(1)"]
     for n in names:
-        aggs.append(F.count(present(df, n)))
+        aggs.append(f"count({present_sql(df, n)})")
         if kinds[n] == "INT":
-            aggs.append(F.count_if(~col(n).isin(0, 1)))
-    row = list(df.agg(*aggs).first())
+            aggs.append(f"count_if(NOT {quoted(n)} IN (0, 1))")
+    row = list(df.selectExpr(*aggs).first())
     total = row.pop(0)
     present_n, non01 = {}, {}
     for n in names:
@@ -107,22 +107,24 @@ def validate(df: DataFrame, schema: DataFrame | Sequence[ColumnRule]) -> DataFra
     spark = df.sparkSession
     by_name = {r.column: r for r in rules}
     have = {n: type_class(field_type(df, n)) for n in df.columns}
-    aggs, slots = [F.count(F.lit(1))], []
+    aggs, slots = ["count(1)"], []
 
     def slot(expr, what):
         aggs.append(expr)
         slots.append(what)
 
     for n in df.columns:
-        slot(F.count(present(df, n)), ("present", n))
+        slot(f"count({present_sql(df, n)})", ("present", n))
     for r in rules:
         if r.column not in have:
             continue
+        q = quoted(r.column)
         if r.domain is not None and have[r.column] == "STRING":
-            slot(F.count_if(col(r.column).isNotNull() & ~col(r.column).isin(list(r.domain))), ("outside", r.column))
+            listed = ", ".join(text_sql(x) for x in r.domain) or "NULL"
+            slot(f"count_if({q} IS NOT NULL AND NOT {q} IN ({listed}))", ("outside", r.column))
         if r.is_boolean and is_numeric(field_type(df, r.column)):
-            slot(F.count_if(present(df, r.column).isNotNull() & ~col(r.column).isin(0, 1)), ("outside", r.column))
-    row = df.agg(*aggs).first()
+            slot(f"count_if({present_sql(df, r.column)} IS NOT NULL AND NOT {q} IN (0, 1))", ("outside", r.column))
+    row = df.selectExpr(*aggs).first()
     total = row[0]
     got = {}
     for i, what in enumerate(slots):

@@ -11,12 +11,11 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from loanwright.functions.columns import col, log, require_columns
-from loanwright.operators.clean import EMPLOYMENT_SENTINELS, null_sentinels
+from loanwright.functions.columns import log, require_columns
+from loanwright.operators.clean import EMPLOYMENT_SENTINELS, count_sentinels, null_sentinels
 from loanwright.operators.metrics import audit, with_baseline_predictions
 from loanwright.operators.profile import profile_numeric, profile_strings
 from loanwright.operators.rollup import join_features, rollup_features
@@ -59,31 +58,15 @@ def clean_job(
     """Read the applications, null the sentinels, store the cleaned table; read it back.
 
     An absent input fails before anything is written. The number of replaced values is
-    measured during the write itself (an observation) and logged.
+    counted (a scan of the sentinel columns only) and logged.
     """
     df = read_table(spark, source)
-    present = {c: v for c, v in sentinels.items() if c in df.columns}
-    obs = Observation("sentinels")
-    watched = df
-    if present:
-        watched = df.observe(
-            obs,
-            *[
-                F.count_if(col(c).isin(list(v) if isinstance(v, (list, tuple)) else [v])).alias(c)
-                for c, v in present.items()
-            ],
-        )
-    cleaned = clean_applications(watched, sentinels)
+    replaced = {(r["column"], r["sentinel"]): r["replaced"] for r in count_sentinels(df, sentinels).collect()}
+    log.info("sentinel values replaced: %s", replaced)
+    cleaned = clean_applications(df, sentinels)
     if store is not None:
-        out = store.write(cleaned, target)
-    else:
-        out = write_table(cleaned, target)
-    if present:
-        try:
-            log.info("sentinel values replaced: %s", obs.get)
-        except Exception:  # the stage was reused, so nothing was observed
-            log.info("sentinel counts not measured: stage reused")
-    return out
+        return store.write(cleaned, target)
+    return write_table(cleaned, target)
 
 
 def child_features(spark: SparkSession, child: Child, key: str = KEY, strict: bool = False) -> DataFrame | None:
