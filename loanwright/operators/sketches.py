@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanwright.functions.columns import is_floating, numeric_columns, present
+from loanwright.functions.columns import is_floating, numeric_columns, present, present_sql, text_sql
 
 # Rank error 1/10,000 of the count: far inside a 1% rank tolerance.
 ACCURACY = 10_000
@@ -46,14 +46,24 @@ def approx_deciles(df: DataFrame, columns: Sequence[str] | None = None, accuracy
 
 
 def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per column: estimated number of different non-null values (0.0 and -0.0 are one value)."""
+    """Per column: estimated number of different non-null values (0.0 and -0.0 are one value).
+
+    Values are unpivoted to (column, value) so that each column gets its own sketch per group
+    (one wide buffer holding every column's sketch is far slower to update); partial
+    aggregation merges sketches map-side. A column without values gives 0.
+    """
     names = list(df.columns if columns is None else columns)
-    aggs = []
-    for i, c in enumerate(names):
-        v = present(df, c)
+    cells = []
+    for c in names:
+        v = present_sql(df, c)
         if is_floating(df.schema[c].dataType):
-            v = v + F.lit(0.0)
-        aggs.append(F.approx_count_distinct(v, rsd).alias(f"d{i}"))
-    row = df.agg(*aggs)
-    cells = [F.struct(F.lit(c).alias("column"), F.col(f"d{i}").cast("bigint").alias("approx_distinct")) for i, c in enumerate(names)]
-    return row.select(F.inline(F.array(*cells)))
+            v = f"({v} + 0.0D)"
+        cells.append(f"named_struct('column', {text_sql(c)}, 'value', CAST({v} AS STRING))")
+    long = df.selectExpr(f"inline(array({', '.join(cells)}))").where(F.col("value").isNotNull())
+    est = long.groupBy("column").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+    listed = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(names)], "column string, pos int")
+    return (
+        listed.join(est, "column", "left")
+        .orderBy("pos")
+        .select("column", F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct"))
+    )

@@ -45,15 +45,30 @@ def text_lines(raw: bytes) -> list[str]:
     return [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
 
 
+def first_line(path: str, content: bytes, member: str) -> bytes | None:
+    """The first line of the CSV text, decompressing only as much of a member as it needs."""
+    k = kind_of(path)
+    if k == "csv":
+        end = content.find(b"\n")
+        return content if end < 0 else content[: end + 1]
+    if k == "zip":
+        with zipfile.ZipFile(io.BytesIO(content)) as z:
+            if member not in z.namelist():
+                return None
+            with z.open(member) as fh:
+                return fh.readline()
+    return None
+
+
 def header_reader(member: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             paths, headers = [], []
             for path, content in zip(b.column("path").to_pylist(), b.column("content").to_pylist()):
-                raw = member_bytes(path, content, member)
+                raw = first_line(path, content, member)
                 if raw is None:
                     continue
-                first = text_lines(raw[: raw.find(b"\n") + 1] if b"\n" in raw else raw)[0]
+                first = text_lines(raw)[0]
                 paths.append(path)
                 headers.append(first)
             yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(headers, pa.string())], ["path", "header"])
