@@ -41,6 +41,13 @@ def _value_sql(v) -> str:
     return text_sql(str(v))
 
 
+def _sentinel_lit(v):
+    """Whole-number sentinels are reported as bigint, others in their own type."""
+    if isinstance(v, int) and not isinstance(v, bool):
+        return F.lit(v).cast("bigint")
+    return F.lit(v)
+
+
 def _sentinel_test(df: DataFrame, name: str, values: Sequence) -> F.Column:
     dt = field_type(df, name)
     return col(name).isin([F.lit(v).cast(dt) for v in values])
@@ -87,7 +94,7 @@ def count_sentinels(df: DataFrame, mapping: Mapping[str, object]) -> DataFrame:
         return df.sparkSession.createDataFrame([], "column string, sentinel bigint, replaced bigint")
     counts = df.agg(*[F.count_if(_sentinel_test(df, n, [v])).alias(f"c{i}") for i, (n, v) in enumerate(pairs)])
     cells = [
-        F.struct(F.lit(n).alias("column"), F.lit(v).alias("sentinel"), F.col(f"c{i}").alias("replaced"))
+        F.struct(F.lit(n).alias("column"), _sentinel_lit(v).alias("sentinel"), F.col(f"c{i}").alias("replaced"))
         for i, (n, v) in enumerate(pairs)
     ]
     return counts.select(F.inline(F.array(*cells)))

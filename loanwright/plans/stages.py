@@ -31,19 +31,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """Hash of the listed files (name, size, modification time) under each input path."""
+    """Hash of the files (name, size, modification time) under each input path.
+
+    Each file's metadata is hashed in Spark and the hashes are summed, so the result does
+    not depend on listing order and only one row per input reaches the driver, however many
+    files it has. File contents are not read.
+    """
     h = hashlib.sha1(CODE_VERSION.encode())
     for p in paths:
-        listing = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(p)
-            .select("path", "length", F.col("modificationTime").cast("string").alias("t"))
-            .orderBy("path")
-            .collect()
-        )
-        for r in listing:
-            h.update(f"{r['path']}|{r['length']}|{r['t']}\n".encode())
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
+        digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        row = files.agg(F.count(F.lit(1)).alias("n"), F.sum(digest).alias("s")).first()
+        h.update(f"{p}|{row['n']}|{row['s']}\n".encode())
     return h.hexdigest()
 
 

@@ -94,7 +94,9 @@ def drop_records(drops: DataFrame, member: str = WANTED_MEMBER) -> tuple[DataFra
         names += [c for c in cols if c not in names]
     width = max(len(cols) for _, cols in layouts)
     index = {h: i for i, (h, _) in enumerate(layouts)}
-    lines = drops.mapInArrow(line_reader(member, index), "path string, line_no long, layout int, line string")
+    # One drop may hold a large share of all records: the rebalance hint lets adaptive
+    # execution split its lines over many tasks before they are parsed.
+    lines = drops.mapInArrow(line_reader(member, index), "path string, line_no long, layout int, line string").hint("rebalance")
     schema = ", ".join(f"f{i} string" for i in range(width))
     parsed = lines.select("path", "line_no", "layout", F.from_csv("line", schema, CSV_OPTIONS).alias("r"))
     out = [F.col("path")]
