@@ -48,3 +48,21 @@ def test_new_inputs_rebuild_every_stage(spark, data_root, scratch):
     run(spark, small, store)
     base = spark.read.parquet(f"{small}/application_train.parquet").count()
     assert store.read("merged_features").count() == base
+
+
+def test_absent_child_is_skipped_and_absent_base_fails(spark, data_root, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    d = f"{data_root}/sf0.001"
+    children = jobs.credit_children(d)
+    gone = jobs.Child("bureau_features", os.path.join(scratch, "no_such_table.parquet"), "BUREAU")
+    store = StageStore(spark, os.path.join(scratch, "partial"))
+    base = spark.read.parquet(f"{d}/application_train.parquet")
+    tables = jobs.build_features(spark, store, base, [gone, *children[1:]])
+    assert "bureau_features" not in tables
+    assert not any(c.startswith("BUREAU_") for c in tables["merged_features"].columns)
+    target = os.path.join(scratch, "cleaned")
+    with pytest.raises(AnalysisException):
+        jobs.clean_job(spark, os.path.join(scratch, "absent.parquet"), target)
+    assert not os.path.exists(target)
