@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanwright.functions.columns import (
-    col,
     field_type,
     is_integral,
     is_numeric,
     long_format,
     non_numeric_columns,
     numeric_columns,
-    present,
     double_sql,
     present_sql,
     quoted,

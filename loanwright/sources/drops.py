@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanwright.sources import unpack
-from loanwright.sources.unpack import header_reader, line_reader, member_lister, kind_of
+from loanwright.sources.unpack import header_reader, line_reader, member_lister
 
 # The unpack helpers travel to the Python workers by value, so executors need only the
 # standard library and pyarrow, not this package.

@@ -9,7 +9,6 @@ import re
 import zipfile
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from loanwright.plans import catalog

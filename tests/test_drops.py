@@ -73,3 +73,18 @@ def test_no_files_gives_the_documented_layout(spark):
     empty = drop_table(spark).where("false")
     out = drops.read_drops(empty)
     assert out.count() == 0 and out.columns[:2] == ["path", "SK_ID_CURR"]
+
+
+def test_load_table_reads_csv_files_by_value(spark, scratch):
+    import os
+
+    from loanwright.sources.tables import read_table
+
+    path = os.path.join(scratch, "stage.csv")
+    with open(path, "wb") as fh:
+        fh.write(CSV_A)
+    out = read_table(spark, path)
+    types = {f.name: f.dataType.simpleString() for f in out.schema.fields}
+    assert types == {"ID": "bigint", "AMOUNT": "double", "NOTE": "string", "EMPTY": "double", "CODE": "bigint"}
+    rows = {r.ID: r for r in out.collect()}
+    assert rows[2].NOTE == 'with "quotes", and comma' and rows[2].AMOUNT is None and rows[4].CODE is None
