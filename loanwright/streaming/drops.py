@@ -37,10 +37,11 @@ def ingest_drops(
         .load(drop_root)
     )
     log = AppendLog(spark, f"{root}/raw", schema)
-    base = re.escape(drop_root.rstrip("/"))
+    bare = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", drop_root).lstrip("/").rstrip("/")
+    pattern = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?/*" + re.escape(bare) + r"/(.*)$"
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select(F.regexp_extract("path", f"{base}/(.*)$", 1).alias("path"), "content")
+        files = batch.select(F.regexp_extract("path", pattern, 1).alias("path"), "content")
         log.write(read_drops_as(files, schema), batch_id)
 
     run_available(stream, step, f"{root}/_checkpoint")
