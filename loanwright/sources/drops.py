@@ -149,11 +149,14 @@ def read_drops(
 ) -> DataFrame:
     """Typed table of every record of the chosen drops: path, then the header columns.
 
-    With no file to read, the result is empty with `empty_schema`.
+    With no file to read, the result is empty with `empty_schema`. The parsed text is
+    checkpointed once (in the session's checkpoint folder) so that deciding the types and
+    producing the typed rows do not unpack every archive twice.
     """
     records, names = drop_records(select_drops(drops, kinds), member)
     if not names:
         return drops.sparkSession.createDataFrame([], empty_schema)
+    records = records.checkpoint(eager=True)
     return apply_text_types(records, infer_text_types(records, names))
 
 
