@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanwright.functions.columns import col, present, require_columns
+from loanwright.functions.columns import col, double_sql, present, quoted, require_columns
 from loanwright.operators.quantiles import exact_medians
 
 
@@ -57,3 +57,41 @@ def remove_correlation(
         *[col(k) for k in keep],
         *[(col(f) - F.lit(alpha) * F.col(f"_d_{i}")).alias(f) for i, f in enumerate(feats)],
     )
+
+
+def remove_linear_dependence(
+    df: DataFrame,
+    sensitive: Sequence[str],
+    features: Sequence[str],
+    alpha: float = 1.0,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Remove the least-squares fit of each feature on numeric sensitive columns.
+
+    With centred sensitive columns S and a feature x, b = pinv(cov(S, S)) cov(S, x) and the
+    output is x - alpha * (S - mean(S)) b; the sensitive columns are dropped. One aggregate
+    gathers the means and the (k + m) x k covariances (k sensitive columns, m features),
+    the small solve runs on the driver with a pseudo-inverse (so collinear or constant
+    sensitive columns are fine), and one projection applies it. Rows with a missing value
+    in a sensitive column or feature should be filled first; they pass through as NULL.
+    """
+    import numpy as np
+
+    require_columns(df, [*sensitive, *features, *keep])
+    s_cols, f_cols = list(sensitive), list(features)
+    exprs = [f"avg(CAST({quoted(c)} AS DOUBLE))" for c in s_cols + f_cols]
+    for a in s_cols:
+        for b in s_cols + f_cols:
+            exprs.append(f"covar_pop(CAST({quoted(a)} AS DOUBLE), CAST({quoted(b)} AS DOUBLE))")
+    row = [0.0 if v is None else float(v) for v in df.selectExpr(*exprs).first()]
+    k, m = len(s_cols), len(f_cols)
+    means = row[: k + m]
+    cov = np.array(row[k + m :]).reshape(k, k + m)
+    coef = np.linalg.pinv(cov[:, :k]) @ cov[:, k:]
+    out = [quoted(c) for c in keep]
+    for j, f in enumerate(f_cols):
+        fit = " + ".join(
+            f"(CAST({quoted(s)} AS DOUBLE) - {double_sql(means[i])}) * {double_sql(float(coef[i, j]))}" for i, s in enumerate(s_cols)
+        )
+        out.append(f"CAST({quoted(f)} AS DOUBLE) - {double_sql(float(alpha))} * ({fit}) AS {quoted(f)}")
+    return df.selectExpr(*out)

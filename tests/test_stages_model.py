@@ -52,3 +52,19 @@ def test_risk_model_beats_chance_on_held_out_rows(spark, data_root):
     assert labelled.where("TARGET = 1").count() >= 100
     assert area_under_roc(labelled) >= 0.62
     assert scores.count() == scores.select("SK_ID_CURR").distinct().count()
+
+
+def test_linear_dependence_on_collinear_numeric_columns_is_removed(spark):
+    import numpy as np
+
+    from loanwright.operators.decorrelate import remove_linear_dependence
+
+    rng = np.random.default_rng(3)
+    s1 = rng.normal(size=400)
+    rows = [(float(a), float(2 * a), float(3 * a + rng.normal()), float(rng.normal())) for a in s1]
+    df = spark.createDataFrame(rows, "s1 double, s2 double, x double, y double")
+    out = remove_linear_dependence(df, ["s1", "s2"], ["x", "y"], 1.0, keep=["s1"]).toPandas()
+    for f in ("x", "y"):
+        assert abs(np.cov(out["s1"], out[f], bias=True)[0, 1]) < 1e-9
+    same = remove_linear_dependence(df, ["s1", "s2"], ["x"], 0.0).toPandas()
+    assert np.allclose(same["x"], [r[2] for r in rows])
