@@ -298,8 +298,10 @@ def installment_features(spark: SparkSession, d: str) -> DataFrame:
 
 def merge_features(spark: SparkSession, d: str) -> DataFrame:
     store = _store(spark, d, "merge_features")
-    cleaned = store.write(jobs.clean_applications(table(spark, d, "application_train")), "cleaned_applications")
-    return jobs.build_features(spark, store, cleaned, jobs.credit_children(d), KEY)["merged_features"]
+    cleaned = jobs.clean_applications(table(spark, d, "application_train"))
+    return jobs.build_features(
+        spark, store, lambda: store.write(cleaned, "cleaned_applications"), jobs.credit_children(d), KEY
+    )["merged_features"]
 
 
 DAILY_INPUTS = ["application_train", "bureau_credits", "prev_applications", "installments_payments"]

@@ -1,13 +1,13 @@
 """Composite jobs: the daily clean, roll-up, merge and audit run, and the schema check.
 
-Each job is a handful of lazy plans, each stored as a stage table. The three child roll-ups
-do not depend on each other or on the cleaning step, so they are submitted together and
-Spark runs their jobs side by side; every one of them is data-parallel on its own.
+Each job is a handful of lazy plans, each stored as a stage table. The cleaning step and the
+three child roll-ups do not depend on each other, so they are submitted together and Spark
+runs their jobs side by side; every one of them is data-parallel on its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -84,19 +84,25 @@ def child_features(spark: SparkSession, child: Child, key: str = KEY, strict: bo
 def build_features(
     spark: SparkSession,
     store: StageStore,
-    base: DataFrame,
+    base: DataFrame | Callable[[], DataFrame],
     children: Sequence[Child],
     key: str = KEY,
     merged_stage: str = "merged_features",
     strict: bool = False,
 ) -> dict[str, DataFrame]:
-    """Store each child's feature table, then the base joined to all of them."""
+    """Store each child's feature table, then the base joined to all of them.
+
+    `base` may be a function that builds (and stores) the base table; it then runs side by
+    side with the child roll-ups, since neither needs the other.
+    """
     plans = [(c.stage, child_features(spark, c, key, strict)) for c in children]
     plans = [(name, p) for name, p in plans if p is not None]
-    with ThreadPoolExecutor(max_workers=max(1, len(plans))) as pool:
+    with ThreadPoolExecutor(max_workers=len(plans) + 1) as pool:
+        base_future = pool.submit(base) if callable(base) else None
         futures = [(name, pool.submit(store.write, p, name)) for name, p in plans]
         stored = {name: f.result() for name, f in futures}
-    merged = store.write(join_features(base, list(stored.values()), key), merged_stage)
+        base_df = base_future.result() if base_future is not None else base
+    merged = store.write(join_features(base_df, list(stored.values()), key), merged_stage)
     return {**stored, merged_stage: merged}
 
 
@@ -115,8 +121,9 @@ def feature_audit_job(
     Writes five stage tables (cleaned applications, three feature tables, merged table)
     and returns the audit rows.
     """
-    cleaned = clean_job(spark, train_path, "cleaned_applications", store=store)
-    tables = build_features(spark, store, cleaned, children, key)
+    tables = build_features(
+        spark, store, lambda: clean_job(spark, train_path, "cleaned_applications", store=store), children, key
+    )
     merged = tables["merged_features"]
     scored = with_baseline_predictions(merged, key, seed)
     require_columns(scored, ["TARGET", "PREDICTION", "CODE_GENDER"], "merged table")
