@@ -1,4 +1,4 @@
-"""Roll-ups and feature joins on the reference fixture and its edge cases."""
+"""Roll-ups and feature joins on a small bureau fixture and its edge cases."""
 
 from __future__ import annotations
 
