@@ -56,7 +56,7 @@ def column_modes(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     listed = df.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names)], "column string, pos int")
     return (
         listed.join(best, "column", "left")
-        .orderBy("pos")
+        .coalesce(1).sortWithinPartitions("pos")
         .select("column", F.col("b.value").alias("mode"), (-F.col("b.neg")).alias("mode_count"))
     )
 

@@ -64,6 +64,6 @@ def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, rsd: fl
     listed = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(names)], "column string, pos int")
     return (
         listed.join(est, "column", "left")
-        .orderBy("pos")
+        .coalesce(1).sortWithinPartitions("pos")
         .select("column", F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct"))
     )
