@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanwright.llm import byte_bpe, packing, quality, simhash, token_counts
+from loanwright.llm import byte_bpe, lines, packing, quality, simhash, token_counts, toxicity, urls
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,6 +22,34 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+HOST_RULES = [
+    urls.HostRule("block", "net"),
+    urls.HostRule("allow", "example.net", "/en/"),
+    urls.HostRule("block", "example.com", "/de/"),
+    urls.HostRule("allow", "org", "/fr/"),
+]
+
+
+def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every crawled page by its URL."""
+    return urls.filter_urls(table(spark, tables_dir, "pages"), HOST_RULES)
+
+
+def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, from a model that never saw the held-out third."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    held_out = "crc32(CAST(CAST(doc_id AS string) AS binary)) % 3 = 1"
+    model = toxicity.fit_on(docs, labels.where(f"NOT ({held_out})"))
+    scores = toxicity.score(docs, model)
+    return scores.select("doc_id", F.expr(held_out).alias("held_out"), "score", F.expr("CAST(score >= 0.7 AS int)").alias("predicted"))
+
+
+def drop_repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that earlier lines of the corpus repeat."""
+    kept = lines.drop_repeated_lines(table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "text", "n_removed_lines")
+
+
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document as byte-level BPE ids and decode them: counts and digests."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
