@@ -91,7 +91,7 @@ def _find_anchors(docs: DataFrame, length: int) -> DataFrame:
 
 def _cut_segments(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """Bytes of the wanted segments; those of large groups as one row per passage."""
-    schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int64()), ("digest", pa.binary()), ("body", pa.binary())])
+    schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int64()), ("digest", pa.binary()), ("twice", pa.bool_()), ("body", pa.binary())])
 
     def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
         for doc_id, text, runs in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("runs")):
@@ -103,15 +103,15 @@ def _cut_segments(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                     body = data[at : at + step - 1 + length]
                     digest = hashlib.blake2b(body, digest_size=16).digest()
                     group = int.from_bytes(digest[:8], "little", signed=True) if run["large"] else run["anchor"]
-                    yield group, doc_id, at, digest, body
+                    yield group, doc_id, at, digest, run["weight"] > 1 and not run["large"], body
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _batches(cut(batch), schema)
 
-    runs = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last", "large")).alias("runs"))
+    runs = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last", "weight", "large")).alias("runs"))
     return docs.join(runs, "doc_id").select("doc_id", "text", "runs").mapInArrow(
-        run, "anchor bigint, doc_id bigint, first bigint, digest binary, body binary"
+        run, "anchor bigint, doc_id bigint, first bigint, digest binary, twice boolean, body binary"
     )
 
 
@@ -179,18 +179,25 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     whole = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     found = stored(_find_anchors(whole, length), "anchors")
     groups = found.groupBy("anchor").agg(F.sum("weight").alias("n")).where("n > 1")
-    wanted = found.join(groups, "anchor").selectExpr("anchor", "doc_id", "first", "last", f"n > {LARGE_GROUP} AS large")
+    wanted = found.join(groups, "anchor").selectExpr("anchor", "doc_id", "first", "last", "weight", f"n > {LARGE_GROUP} AS large")
     segments = stored(_cut_segments(whole, wanted, length), "segments")
     # Equal segments count once from here on: all but the first of them go as a whole.
     firsts = segments.groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "first")).alias("at"))
     copies = segments.selectExpr("anchor", "digest", "doc_id", "first", "length(body) AS size").join(firsts, ["anchor", "digest"])
     copies = copies.where("at <> struct(doc_id, first)").selectExpr("doc_id", "first AS start", "first + size AS stop")
     kept = firsts.selectExpr("anchor", "at.doc_id", "at.first").join(segments, ["anchor", "doc_id", "first"])
-    different = _compare(kept.selectExpr("anchor", "doc_id", "first", f"length(body) > {2 * length - GRAM} AS twice", "body"), length)
-    return copies.unionByName(different)
+    return copies.unionByName(_compare(kept, length))
 
 
-def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
+def _with_spans(docs: DataFrame, length: int) -> DataFrame:
+    """docs with one more column at the end: the byte ranges to remove, or null."""
+    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    spans = spans.select(F.col("doc_id").alias("span_doc_id"), "spans")
+    joined = docs.join(spans, docs["doc_id"].cast("bigint") == spans["span_doc_id"], "left")
+    return joined.select(*[docs[c] for c in docs.columns], spans["spans"].alias("_removed_spans"))
+
+
+def cut_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     """Remove every byte that lies in a `length`-byte string which also starts earlier.
 
     docs: doc_id, text; other columns are ignored. "Earlier" means in a document with a smaller
@@ -199,23 +206,47 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     from/to byte ranges, merged and sorted) and kept (binary: the bytes left, joined). Null and
     empty texts keep no bytes and lose none. A cut may fall inside a character.
     """
+    schema = pa.schema([
+        ("doc_id", pa.int64()), ("n_bytes", pa.int64()),
+        ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))), ("kept", pa.binary()),
+    ])
+
+    def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for doc_id, text, spans in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            yield doc_id, *_cut_out(text, spans)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([
-            ("doc_id", pa.int64()), ("n_bytes", pa.int64()),
-            ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))), ("kept", pa.binary()),
-        ])
         for batch in batches:
-            yield from _batches(map(_cut_out, batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("spans")), schema)
+            yield from _batches(cut(batch), schema)
 
     whole = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    return whole.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    return _with_spans(whole, length).mapInArrow(
         run, "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
     )
 
 
-def _cut_out(doc_id: int, text: pa.Scalar, spans: pa.Scalar) -> tuple:
+def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
+    """docs, all columns, with repeated passages removed from `text`.
+
+    As `cut_repeated_passages`, but characters that a cut would leave in part go as a whole.
+    """
+    at = docs.columns.index("text")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [
+                text.as_py() if not spans.is_valid else _cut_out(text, spans)[2].decode(errors="ignore")
+                for text, spans in zip(batch.column(at), batch.column(batch.num_columns - 1))
+            ]
+            columns = batch.columns[:-1]
+            columns[at] = pa.array(texts, pa.string())
+            yield pa.record_batch(columns, names=batch.schema.names[:-1])
+
+    return _with_spans(docs, length).mapInArrow(run, docs.schema)
+
+
+def _cut_out(text: pa.Scalar, spans: pa.Scalar) -> tuple[int, list[dict], bytes]:
+    """Size of a text in bytes, its merged spans, and the bytes outside them."""
     data, merged = (text.as_py() or "").encode(), []
     for span in sorted(spans.as_py() or (), key=lambda s: (s["start"], s["stop"])):
         if merged and span["start"] <= merged[-1]["stop"]:
@@ -223,4 +254,4 @@ def _cut_out(doc_id: int, text: pa.Scalar, spans: pa.Scalar) -> tuple:
         else:
             merged.append(dict(span))
     edges = [0, *(e for s in merged for e in (s["start"], s["stop"])), len(data)]
-    return doc_id, len(data), merged, b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+    return len(data), merged, b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))

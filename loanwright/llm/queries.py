@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanwright.llm import byte_bpe, lines, packing, quality, simhash, token_counts, toxicity, urls
+from loanwright.llm import byte_bpe, embeddings, lines, packing, passages, quality, simhash, token_counts, toxicity, urls
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,6 +67,12 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.count_tokens(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), 512)
 
 
+def group_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every embedding vector; one vector of each group is kept."""
+    groups = embeddings.near_duplicate_vectors(table(spark, tables_dir, "embeddings"), 0.93)
+    return groups.withColumn("kept", F.expr("vec_id = component_id"))
+
+
 def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is worth keeping."""
     judged = quality.judge_quality(table(spark, tables_dir, "documents"))
@@ -81,6 +87,18 @@ def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lower(lpad(hex(print), 16, '0')) AS fingerprint", "component_id")
 
 
+def drop_repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without 100-byte passages that occur earlier: a digest."""
+    kept = passages.cut_repeated_passages(table(spark, tables_dir, "documents"), 100)
+    return kept.selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (n, s) -> n + s.stop - s.start) AS n_removed",
+        "CAST(size(spans) AS bigint) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def pack_training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens; each piece with a checksum of its ids."""
     pieces = packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), 2048, end_id=1)
