@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ GRAM = 32
 CHUNK = 1 << 20
 BLOCK_BYTES = 1 << 18
 ROWS = 50_000
-# An anchor with more segments than this is split by whole passages, so no group grows large.
+# An anchor with more different segments than this is split by passage, so no group grows large.
 LARGE_GROUP = 1000
 
 
@@ -70,14 +71,18 @@ def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
 
 
 def _find_anchors(docs: DataFrame, length: int) -> DataFrame:
-    names = ["anchor", "doc_id", "first", "last", "weight"]
+    names = ["anchor", "doc_id", "text_hash", "first", "last", "weight"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, size = [], 0
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                first, last, anchor, weight = anchors((text.as_py() or "").encode(), length)
-                held.append((anchor, np.full(len(first), doc_id), first, last, weight))
+                data = (text.as_py() or "").encode()
+                first, last, anchor, weight = anchors(data, length)
+                _, kind, runs = np.unique(anchor, return_inverse=True, return_counts=True)
+                weight = np.maximum(weight, np.minimum(runs, 2)[kind])
+                ids = (np.full(len(first), i) for i in (doc_id, xxhash.xxh64_intdigest(data) - (1 << 63)))
+                held.append((anchor, *ids, first, last, weight))
                 size += len(first)
                 if size >= ROWS:
                     yield pa.record_batch([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*held)], names=names)
@@ -85,34 +90,50 @@ def _find_anchors(docs: DataFrame, length: int) -> DataFrame:
             if held:
                 yield pa.record_batch([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*held)], names=names)
 
-    rows = docs.mapInArrow(run, "anchor bigint, doc_id bigint, first bigint, last bigint, weight bigint")
-    return rows.selectExpr("anchor", "doc_id", "CAST(first AS int)", "CAST(last AS int)", "CAST(weight AS tinyint)")
+    rows = docs.mapInArrow(run, "anchor bigint, doc_id bigint, text_hash bigint, first bigint, last bigint, weight bigint")
+    return rows.selectExpr("anchor", "doc_id", "text_hash", "CAST(first AS int)", "CAST(last AS int)", "CAST(weight AS tinyint)")
 
 
-def _cut_segments(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """Bytes of the wanted segments; those of large groups as one row per passage."""
-    schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int64()), ("digest", pa.binary()), ("twice", pa.bool_()), ("body", pa.binary())])
+SEGMENT = pa.schema([
+    ("anchor", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int64()),
+    ("digest", pa.binary()), ("twice", pa.bool_()), ("body", pa.binary()),
+])
+SEGMENT_DDL = "anchor bigint, doc_id bigint, first bigint, digest binary, twice boolean, body binary"
+
+
+def _cut_segments(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """Bytes of the listed segments of each document."""
 
     def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for doc_id, text, runs in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("runs")):
+        for doc_id, text, of_doc in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("runs")):
             data = text.as_py().encode()
-            for run in runs.as_py():
-                first, last = run["first"], run["last"]
-                step = 1 if run["large"] else last + 1 - first
-                for at in range(first, last + 1, step):
-                    body = data[at : at + step - 1 + length]
-                    digest = hashlib.blake2b(body, digest_size=16).digest()
-                    group = int.from_bytes(digest[:8], "little", signed=True) if run["large"] else run["anchor"]
-                    yield group, doc_id, at, digest, run["weight"] > 1 and not run["large"], body
+            for run in of_doc.as_py():
+                body = data[run["first"] : run["last"] + length]
+                digest = hashlib.blake2b(body, digest_size=16).digest()
+                yield run["anchor"], doc_id, run["first"], digest, run["weight"] > 1, body
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _batches(cut(batch), schema)
+            yield from _batches(cut(batch), SEGMENT)
 
-    runs = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last", "weight", "large")).alias("runs"))
-    return docs.join(runs, "doc_id").select("doc_id", "text", "runs").mapInArrow(
-        run, "anchor bigint, doc_id bigint, first bigint, digest binary, twice boolean, body binary"
-    )
+    return docs.join(runs, "doc_id").select("doc_id", "text", "runs").mapInArrow(run, SEGMENT_DDL)
+
+
+def _split_large(segments: DataFrame, length: int) -> DataFrame:
+    """One row per passage, grouped by content, for anchors with very many different segments."""
+
+    def split(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for _, doc_id, first, _, _, body in zip(*(c.to_pylist() for c in batch.columns)):
+            for at in range(len(body) - length + 1):
+                passage = body[at : at + length]
+                digest = hashlib.blake2b(passage, digest_size=16).digest()
+                yield int.from_bytes(digest[:8], "little", signed=True), doc_id, first + at, digest, False, passage
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _batches(split(batch), SEGMENT)
+
+    return segments.select(*SEGMENT.names).mapInArrow(run, SEGMENT_DDL)
 
 
 def repeated_in_block(segments: list[tuple[int, int, bytes]], length: int) -> list[tuple[int, int, int]]:
@@ -124,10 +145,10 @@ def repeated_in_block(segments: list[tuple[int, int, bytes]], length: int) -> li
     sizes = np.array([len(s[2]) for s in segments])
     owner = np.repeat(np.arange(len(segments)), sizes)
     inside = np.arange(len(data)) - (np.cumsum(sizes) - sizes)[owner]
-    order = suffix_order(data, length)
+    whole = inside + length <= sizes[owner]
+    order = suffix_order(data, length, whole)
+    order = order[whole[order]]
     group = np.cumsum(common_prefixes(data, order, length) < length)
-    whole = inside[order] + length <= sizes[owner[order]]
-    order, group = order[whole], group[whole]
     doc = np.array([s[0] for s in segments])[owner[order]]
     at = np.array([s[1] for s in segments])[owner[order]] + inside[order]
     ranked = np.lexsort((at, doc, group))
@@ -177,16 +198,32 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     See `drop_repeated_passages` for what counts as repeated.
     """
     whole = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    sums = stored(whole.selectExpr("doc_id", "md5(text) AS sum", "octet_length(text) AS size").where(f"size >= {length}"), "text-sums")
+    originals = sums.groupBy("sum").agg(F.min("doc_id").alias("first_id"))
+    copies = sums.join(originals, "sum").where("doc_id <> first_id").selectExpr("doc_id", "0L AS start", "CAST(size AS bigint) AS stop")
+
     found = stored(_find_anchors(whole, length), "anchors")
-    groups = found.groupBy("anchor").agg(F.sum("weight").alias("n")).where("n > 1")
-    wanted = found.join(groups, "anchor").selectExpr("anchor", "doc_id", "first", "last", "weight", f"n > {LARGE_GROUP} AS large")
-    segments = stored(_cut_segments(whole, wanted, length), "segments")
-    # Equal segments count once from here on: all but the first of them go as a whole.
-    firsts = segments.groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "first")).alias("at"))
-    copies = segments.selectExpr("anchor", "digest", "doc_id", "first", "length(body) AS size").join(firsts, ["anchor", "digest"])
-    copies = copies.where("at <> struct(doc_id, first)").selectExpr("doc_id", "first AS start", "first + size AS stop")
-    kept = firsts.selectExpr("anchor", "at.doc_id", "at.first").join(segments, ["anchor", "doc_id", "first"])
-    return copies.unionByName(_compare(kept, length))
+    shared = found.groupBy("anchor").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"), F.max("weight").alias("most"))
+    wanted = found.drop("text_hash").join(shared.where("a <> b OR most > 1").select("anchor"), "anchor")
+    runs = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last", "weight")).alias("runs"))
+    segments = stored(_cut_segments(whole, runs.join(copies.select("doc_id"), "doc_id", "left_anti"), length), "segments")
+
+    different, repeats = _first_of_each(segments)
+    different = stored(different, "different-segments")
+    large = different.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(f"n > {LARGE_GROUP}").select("anchor")
+    few = different.join(large, "anchor", "left_anti")
+    many = stored(_split_large(different.join(large, "anchor"), length), "large-groups")
+    _, passage_repeats = _first_of_each(many)
+    return copies.unionByName(repeats).unionByName(passage_repeats).unionByName(_compare(few, length))
+
+
+def _first_of_each(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first of all equal segments, and the byte ranges of the others, which go whole."""
+    firsts = segments.groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "first", "twice", "body")).alias("f"))
+    places = segments.groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "first")).alias("at"), F.count(F.lit(1)).alias("n"))
+    others = segments.selectExpr("anchor", "digest", "doc_id", "first", "length(body) AS size").join(places.where("n > 1"), ["anchor", "digest"])
+    others = others.where("at <> struct(doc_id, first)").selectExpr("doc_id", "first AS start", "first + size AS stop")
+    return firsts.selectExpr("anchor", "f.doc_id", "f.first", "digest", "f.twice", "f.body"), others
 
 
 def _with_spans(docs: DataFrame, length: int) -> DataFrame:
