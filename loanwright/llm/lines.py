@@ -41,8 +41,8 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     lines = docs.selectExpr("doc_id", "posexplode(split(text, '\\n')) AS (line_no, line)")
     lines = lines.where(f"trim(BOTH {BLANKS} FROM line) <> ''")
     halves = (
-        "array_distinct(flatten(transform(array(size(w) div 2, (size(w) + 1) div 2), "
-        "h -> array(xxhash64(1, slice(w, 1, h)), xxhash64(2, slice(w, -h, h))))))"
+        "flatten(transform(CASE WHEN size(w) % 2 = 0 THEN array(size(w) div 2) ELSE array(size(w) div 2, size(w) div 2 + 1) END, "
+        "h -> array(xxhash64(1, slice(w, 1, h)), xxhash64(2, slice(w, -h, h)))))"
     )
     return lines.selectExpr("doc_id", "line_no", f"{WORDS} AS w").selectExpr(
         "struct(doc_id, line_no) AS at",
