@@ -116,11 +116,11 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
 
     Adds n_removed_lines (bigint).
     """
-    removed = repeated_lines(docs, min_words).withColumnRenamed("doc_id", "removed_doc_id")
-    kept = "array_join(transform(array_except(sequence(0, size(ls) - 1), removed), i -> ls[i]), '\\n')"
-    kept = f"CASE WHEN removed IS NULL THEN text ELSE element_at(transform(array(split(text, '\\n')), ls -> {kept}), 1) END"
-    joined = docs.join(removed, docs["doc_id"].cast("bigint") == removed["removed_doc_id"], "left")
+    removed = repeated_lines(docs, min_words).toDF("_line_doc_id", "_removed_lines")
+    kept = "array_join(transform(array_except(sequence(0, size(ls) - 1), _removed_lines), i -> ls[i]), '\\n')"
+    kept = f"CASE WHEN _removed_lines IS NULL THEN text ELSE element_at(transform(array(split(text, '\\n')), ls -> {kept}), 1) END"
+    joined = docs.join(removed, docs["doc_id"].cast("bigint") == removed["_line_doc_id"], "left")
     return joined.select(
         *[F.expr(kept).alias("text") if c == "text" else docs[c] for c in docs.columns],
-        F.coalesce(F.size("removed"), F.lit(0)).cast("bigint").alias("n_removed_lines"),
+        F.coalesce(F.size("_removed_lines"), F.lit(0)).cast("bigint").alias("n_removed_lines"),
     )

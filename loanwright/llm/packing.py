@@ -34,7 +34,7 @@ def _tokenizer(path: str) -> PieceCache:
 
     def solve(pieces: list[str]) -> Iterator[bytes]:
         for at in range(0, len(pieces), PIECES_AT_ONCE):
-            for found in tokenizer.encode_batch(pieces[at : at + PIECES_AT_ONCE], add_special_tokens=False):
+            for found in tokenizer.encode_batch_fast(pieces[at : at + PIECES_AT_ONCE], add_special_tokens=False):
                 yield np.array(found.ids, "<u4").tobytes()
 
     return PieceCache(solve)

@@ -13,7 +13,7 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _PATTERN = regex.compile(BYTE_LEVEL_PATTERN)
 # `str` counts the four separators U+001C to U+001F as white space; the pattern does not.
 _NEEDS_PATTERN = re.compile(r"\s\s|[\x1c-\x1f]")
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 600_000
 
 
 def byte_pieces(text: str) -> list[str]:
@@ -35,8 +35,9 @@ def pretokens(piece: str) -> list[str]:
 class PieceCache:
     """What a tokenizer makes of each piece, worked out once for all new pieces together.
 
-    `solve` maps a list of distinct new pieces to their results. The cache starts afresh when
-    it is full, so a worker's memory stays bounded however large the vocabulary grows.
+    `solve` maps a list of distinct new pieces to their results. A full cache keeps only what
+    the current texts use, so a worker's memory stays bounded however large the vocabulary
+    grows, and common pieces stay known.
     """
 
     def __init__(self, solve: Callable[[list[str]], Iterable[Any]], entries: int = CACHE_ENTRIES):
@@ -46,7 +47,7 @@ class PieceCache:
         """Results for every piece of these texts (and for others met before)."""
         wanted = set().union(*texts)
         if len(self.known) + len(wanted) > self.entries:
-            self.known = {}
+            self.known = {p: self.known[p] for p in wanted if p in self.known}
         fresh = [p for p in wanted if p not in self.known]
         self.known.update(zip(fresh, self.solve(fresh)))
         return self.known
