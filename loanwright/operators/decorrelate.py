@@ -52,6 +52,8 @@ def remove_correlation(
             for i in range(len(feats))
         ],
     )
+    # One row per group, so Spark knows the size and need not shuffle the table by group.
+    shift = df.sparkSession.createDataFrame(shift.collect(), shift.schema)
     joined = base.join(shift, F.col("_group").eqNullSafe(F.col("_g")), "inner")
     return joined.select(
         *[col(k) for k in keep],

@@ -36,9 +36,9 @@ def first_arrivals(events: DataFrame, event_id: str = "score_id", arrival: str =
     require_columns(events, [event_id, arrival], "event table")
     rest = [c for c in events.columns if c not in (event_id, arrival)]
     picked = events.groupBy(col(event_id).alias(event_id)).agg(
-        F.min(F.struct(col(arrival).alias(arrival), *[col(c).alias(c) for c in rest])).alias("e")
+        F.min(col(arrival)).alias(arrival), *[F.min_by(col(c), col(arrival)).alias(c) for c in rest]
     )
-    return picked.select(*[F.col(event_id) if c == event_id else F.col(f"e.`{c}`").alias(c) for c in events.columns])
+    return picked.select(*[col(c) for c in events.columns])
 
 
 def scored_set(
@@ -85,8 +85,8 @@ def confusion(
 
 
 def rates(counts: DataFrame) -> DataFrame:
-    """Add accuracy = correct / n and false_positive_rate = fp / negatives (0 without negatives)."""
-    acc = (F.col("correct") / F.col("n")).cast("double")
+    """Add accuracy = correct / n (null without rows) and false_positive_rate = fp / negatives (0 without negatives)."""
+    acc = F.try_divide(F.col("correct"), F.col("n")).cast("double")
     fpr = F.coalesce(F.try_divide(F.col("false_positives"), F.col("negatives")), F.lit(0.0)).cast("double")
     return counts.withColumn("accuracy", _check_binary(F.col("invalid"), acc, "accuracy")).withColumn(
         "false_positive_rate", _check_binary(F.col("invalid"), fpr, "false positive rate")
@@ -193,7 +193,7 @@ def week_start(ts: Column) -> Column:
 
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.to_date(F.timestamp_seconds(F.floor(F.unix_seconds(ts.cast("timestamp")) / 86400) * 86400).cast("timestamp"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts.cast("timestamp")) / 86400).cast("int"))
 
 
 def metrics_by_period(
@@ -227,3 +227,24 @@ def with_baseline_predictions(df: DataFrame, key: str = "SK_ID_CURR", seed: int
         return df
     require_columns(df, [key])
     return df.withColumn(prediction, seeded_coin(col(key), seed))
+
+
+def calibration_by_week(
+    scores: DataFrame, applicants: DataFrame, key: str = "SK_ID_CURR", label: str = "TARGET", bins: int = 10
+) -> DataFrame:
+    """Mean score and observed default rate per model version, Monday-started UTC week and bin.
+
+    The first delivery of each event counts, if it has a score and its applicant a label row.
+    Bin i of `bins` holds scores from (i - 1) / bins up to, but not including, i / bins; the
+    last one also holds 1. Bins without events have no row.
+    """
+    require_columns(scores, ["score_id", "ingested_at", "scored_at", "model_version", "SCORE", key], "score table")
+    events = first_arrivals(scores.select("score_id", "ingested_at", "scored_at", "model_version", "SCORE", key))
+    people = applicants.select(key, label).dropDuplicates([key])
+    known = events.where("SCORE IS NOT NULL AND NOT isnan(SCORE)").join(people, key)
+    # Comparing with each edge avoids the rounding of SCORE * bins.
+    edges = ", ".join(f"{i}D / {bins}D" for i in range(1, bins))
+    placed = known.withColumn("bin", F.expr(f"1 + size(filter(array({edges}), e -> SCORE >= e))"))
+    return placed.groupBy("model_version", week_start(F.col("scored_at")).alias("week_start"), "bin").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("SCORE").alias("mean_score"), F.avg(F.col(label).cast("double")).alias("default_rate")
+    )

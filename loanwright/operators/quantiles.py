@@ -32,6 +32,8 @@ from loanwright.functions.columns import double_sql, present_sql
 DEFAULT_ACCURACY = 10_000
 # Largest number of values a bracket may hold before it is narrowed further.
 MAX_BRACKET_ROWS = 2_000_000
+# Passes over the data to find brackets that are proven to hold their ranks.
+BRACKET_PASSES = 12
 
 
 @dataclass
@@ -200,7 +202,7 @@ def _settle_brackets(base, v, pending, stats, accuracy, max_rows) -> None:
     """Prove every bracket holds its ranks, narrowing wide ones and widening misses."""
     targets = [t for t, _ in pending]
     todo = list(targets)
-    for _ in range(12):
+    for _ in range(BRACKET_PASSES):
         _count_brackets(base, v, todo)
         widen = [t for t in todo if not t.holds()]
         for t in widen:
@@ -216,6 +218,9 @@ def _settle_brackets(base, v, pending, stats, accuracy, max_rows) -> None:
         todo = widen + narrow
         if not todo:
             return
+    unsettled = [t for t in todo if not t.holds()]
+    if unsettled:
+        raise RuntimeError(f"no proven bracket for {len(unsettled)} quantiles after {BRACKET_PASSES} passes")
 
 
 def _rebracket_from_sketch(base, v, targets, accuracy, stats) -> None:

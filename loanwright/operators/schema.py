@@ -59,7 +59,7 @@ def infer_rules(df: DataFrame, max_domain: int = 100) -> list[ColumnRule]:
             type=kinds[n],
             required=present_n[n] == total,
             is_boolean=kinds[n] == "INT" and non01[n] == 0,
-            domain=domains.get(n),
+            domain=domains.get(n, () if kinds[n] == "STRING" and not present_n[n] else None),
         )
         for n in names
     ]
@@ -120,8 +120,8 @@ def validate(df: DataFrame, schema: DataFrame | Sequence[ColumnRule]) -> DataFra
             continue
         q = quoted(r.column)
         if r.domain is not None and have[r.column] == "STRING":
-            listed = ", ".join(text_sql(x) for x in r.domain) or "NULL"
-            slot(f"count_if({q} IS NOT NULL AND NOT {q} IN ({listed}))", ("outside", r.column))
+            known = f"{q} IN ({', '.join(text_sql(x) for x in r.domain)})" if r.domain else "false"
+            slot(f"count_if({q} IS NOT NULL AND NOT {known})", ("outside", r.column))
         if r.is_boolean and is_numeric(field_type(df, r.column)):
             slot(f"count_if({present_sql(df, r.column)} IS NOT NULL AND NOT {q} IN (0, 1))", ("outside", r.column))
     row = df.selectExpr(*aggs).first()

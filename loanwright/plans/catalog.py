@@ -107,6 +107,31 @@ def bureau_active_counts(spark: SparkSession, d: str) -> DataFrame:
     return rollup.category_counts(table(spark, d, "bureau_credits"), KEY, "CREDIT_ACTIVE", CREDIT_STATES, "BUREAU")
 
 
+# Every credit type that the bureau reports.
+CREDIT_TYPES = [
+    "Consumer credit",
+    "Credit card",
+    "Car loan",
+    "Mortgage",
+    "Microloan",
+    "Loan for business development",
+    "Another type of loan",
+    "Unknown type of loan",
+    "Loan for working capital replenishment",
+    "Cash loan (non-earmarked)",
+    "Real estate loan",
+    "Loan for the purchase of equipment",
+    "Loan for purchase of shares (margin lending)",
+    "Interbank credit",
+    "Mobile operator loan",
+]
+
+
+def bureau_credit_type_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Per applicant: bureau credits counted by type, to see what kind of debt they carry."""
+    return rollup.category_counts(table(spark, d, "bureau_credits"), KEY, "CREDIT_TYPE", CREDIT_TYPES, "BUREAU")
+
+
 def multi_table_features(spark: SparkSession, d: str) -> DataFrame:
     """Monthly balances carried up through their credits to per-applicant statistics."""
     return rollup.rollup_through(
@@ -330,6 +355,12 @@ def previous_application_features(spark: SparkSession, d: str) -> DataFrame:
     return _feature_stage(spark, d, "previous_application_features")
 
 
+def previous_application_clean_features(spark: SparkSession, d: str) -> DataFrame:
+    """Earlier-application features without the no-date marker, which would dominate day features."""
+    features = rollup.rollup_features(prev_sentinels_to_null(spark, d), KEY, "PREV_APP")
+    return _store(spark, d, "previous_application_clean_features").write(features, "previous_application_clean_features")
+
+
 def installment_features(spark: SparkSession, d: str) -> DataFrame:
     """Payment features per applicant, stored as a stage table."""
     return _feature_stage(spark, d, "installment_features")
@@ -485,6 +516,12 @@ def metrics_by_week(spark: SparkSession, d: str) -> DataFrame:
     return metrics.metrics_by_period(_scored(spark, d), metrics.week_start(F.col("scored_at")), "week_start")
 
 
+def score_calibration_by_week(spark: SparkSession, d: str) -> DataFrame:
+    """Per model version, week and score bin: mean score against the observed default rate."""
+    people = table(spark, d, "application_train")
+    return metrics.calibration_by_week(table(spark, d, "model_scores"), people)
+
+
 def score_drift_by_week(spark: SparkSession, d: str) -> DataFrame:
     """Per model version and week: drift of the score distribution from the version's first week."""
     events = metrics.first_arrivals(table(spark, d, "model_scores"))

@@ -70,17 +70,24 @@ def clean_job(
 
 
 def child_features(spark: SparkSession, child: Child, key: str = KEY, strict: bool = False) -> DataFrame | None:
-    """Roll one child table up per key; an absent table is skipped with a warning."""
+    """Roll one child table up per key; an absent table is skipped with a warning.
+
+    Only a path that does not exist counts as absent; any other read error is raised."""
     try:
         df = read_table(spark, child.path)
-    except AnalysisException:
-        if strict:
+    except AnalysisException as e:
+        if strict or e.getCondition() != "PATH_NOT_FOUND":
             raise
         log.warning("child table %s is absent; its features are skipped", child.path)
         return None
     return rollup_features(df, key, child.prefix)
 
 
+def base_keys(spark: SparkSession, key: str) -> DataFrame:
+    """A feature table without rows or features."""
+    return spark.createDataFrame([], f"{key} bigint")
+
+
 def build_features(
     spark: SparkSession,
     store: StageStore,
@@ -96,6 +103,9 @@ def build_features(
     side with the child roll-ups, since neither needs the other.
     """
     plans = [(c.stage, child_features(spark, c, key, strict)) for c in children]
+    for name in [name for name, p in plans if p is None]:
+        # Features of an earlier day must not pass for today's.
+        store.write(base_keys(spark, key), name)
     plans = [(name, p) for name, p in plans if p is not None]
     with ThreadPoolExecutor(max_workers=len(plans) + 1) as pool:
         base_future = pool.submit(base) if callable(base) else None

@@ -112,7 +112,10 @@ def drop_records(drops: DataFrame, member: str = WANTED_MEMBER) -> tuple[DataFra
 
 def infer_text_types(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """bigint if every value is an optional sign and digits, else double if every value is a
-    decimal number, else string; a column without values is double. One aggregate."""
+    decimal number, else string; a column without values is double. One aggregate.
+
+    A whole number too long for bigint raises an error that names its column, since neither
+    bigint nor double holds it exactly."""
     if not names:
         return {}
     aggs = []
@@ -122,11 +125,14 @@ def infer_text_types(records: DataFrame, names: Sequence[str]) -> dict[str, str]
             F.count(c),
             F.count_if(c.isNotNull() & ~c.rlike(INT_PATTERN)),
             F.count_if(c.isNotNull() & ~c.rlike(DECIMAL_PATTERN)),
+            F.count_if(c.rlike(INT_PATTERN) & c.try_cast("bigint").isNull()),
         ]
     row = records.agg(*aggs).first()
     out = {}
     for i, n in enumerate(names):
-        present, not_int, not_dec = row[3 * i], row[3 * i + 1], row[3 * i + 2]
+        present, not_int, not_dec, too_long = row[4 * i : 4 * i + 4]
+        if too_long and not_int == 0:
+            raise ValueError(f"column {n} holds {too_long} whole numbers too long for bigint")
         out[n] = "double" if present == 0 else "bigint" if not_int == 0 else "double" if not_dec == 0 else "string"
     return out
 
@@ -170,8 +176,11 @@ def read_drops_as(drops: DataFrame, schema: str = APPLICATION_DROP_SCHEMA, membe
     records, names = drop_records(select_drops(drops), member)
     out = []
     for f in target.fields:
-        c = F.col(f"`{f.name}`") if f.name in records.columns else F.lit(None)
-        out.append(c.try_cast(f.dataType).alias(f.name) if f.dataType.simpleString() != "string" else c.cast("string").alias(f.name))
+        c = F.col(f"`{f.name}`") if f.name in records.columns else F.lit(None).cast("string")
+        kind = f.dataType.simpleString()
+        if kind != "string":
+            c = F.when(c.rlike(INT_PATTERN if kind in ("int", "bigint") else DECIMAL_PATTERN), c.try_cast(f.dataType))
+        out.append(c.alias(f.name))
     return records.select(*out)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +26,19 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return apply_text_types(text, infer_text_types(text, text.columns))
 
 
-def is_parquet_path(path: str) -> bool:
-    return not path.lower().rstrip("/").endswith((".csv", ".csv.gz", ".txt"))
-
-
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Load a stage table: Parquet as stored, anything else as CSV. An absent path raises."""
-    if is_parquet_path(path):
+    """Load a stage table by what is stored there: Parquet as it is, anything else as CSV.
+
+    An absent path raises.
+    """
+    if path.lower().endswith((".csv", ".csv.gz", ".txt")):
+        return read_csv(spark, path)
+    try:
         return spark.read.parquet(path)
-    return read_csv(spark, path)
+    except (PySparkException, Py4JJavaError) as e:
+        if "is not a Parquet file" not in str(e):
+            raise
+        return read_csv(spark, path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -2,14 +2,16 @@
 
 Only the standard library and pyarrow are used here, so the functions can be shipped to
 executors by value. Each archive is opened in memory, never extracted to disk, and lines
-are emitted in bounded batches.
+are emitted in bounded batches as they are decompressed.
 """
 
 from __future__ import annotations
 
+import contextlib
 import io
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 
@@ -25,39 +27,29 @@ def kind_of(path: str) -> str | None:
     return None
 
 
-def member_bytes(path: str, content: bytes, member: str) -> bytes | None:
-    k = kind_of(path)
-    if k == "csv":
-        return content
-    if k == "zip":
-        with zipfile.ZipFile(io.BytesIO(content)) as z:
-            if member not in z.namelist():
-                return None
-            return z.read(member)
-    return None
-
-
-def text_lines(raw: bytes) -> list[str]:
-    text = raw.decode("utf-8", errors="replace")
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    lines = text.split("\n")
-    return [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
-
-
-def first_line(path: str, content: bytes, member: str) -> bytes | None:
-    """The first line of the CSV text, decompressing only as much of a member as it needs."""
-    k = kind_of(path)
-    if k == "csv":
-        end = content.find(b"\n")
-        return content if end < 0 else content[: end + 1]
-    if k == "zip":
-        with zipfile.ZipFile(io.BytesIO(content)) as z:
-            if member not in z.namelist():
-                return None
-            with z.open(member) as fh:
-                return fh.readline()
-    return None
+def open_text(path: str, content: bytes, member: str) -> Iterator[str]:
+    """Lines of a drop's CSV text without their ends, decompressed as they are read.
+
+    Nothing is yielded for an archive without the wanted member. Bytes that are not UTF-8
+    raise an error that names the path.
+    """
+    kind = kind_of(path)
+    with contextlib.ExitStack() as stack:
+        if kind == "zip":
+            archive = stack.enter_context(zipfile.ZipFile(io.BytesIO(content)))
+            if member not in archive.namelist():
+                return
+            raw = stack.enter_context(archive.open(member))
+        elif kind == "csv":
+            raw = io.BytesIO(content)
+        else:
+            return
+        text = stack.enter_context(io.TextIOWrapper(raw, encoding="utf-8-sig", newline="\n"))
+        try:
+            for line in text:
+                yield line.removesuffix("\n").removesuffix("\r")
+        except UnicodeDecodeError as e:
+            raise ValueError(f"{path} is not UTF-8 text: {e}") from e
 
 
 def header_reader(member: str):
@@ -65,12 +57,9 @@ def header_reader(member: str):
         for b in batches:
             paths, headers = [], []
             for path, content in zip(b.column("path").to_pylist(), b.column("content").to_pylist()):
-                raw = first_line(path, content, member)
-                if raw is None:
-                    continue
-                first = text_lines(raw)[0]
-                paths.append(path)
-                headers.append(first)
+                for header in islice(open_text(path, content, member), 1):
+                    paths.append(path)
+                    headers.append(header)
             yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(headers, pa.string())], ["path", "header"])
 
     return run
@@ -81,14 +70,10 @@ def line_reader(member: str, layouts: dict[str, int]):
         names = ["path", "line_no", "layout", "line"]
         for b in batches:
             for path, content in zip(b.column("path").to_pylist(), b.column("content").to_pylist()):
-                raw = member_bytes(path, content, member)
-                if raw is None:
-                    continue
-                lines = text_lines(raw)
-                layout = layouts[lines[0]]
-                rows = [(i, ln) for i, ln in enumerate(lines[1:], start=1) if ln != ""]
-                for s in range(0, len(rows), LINES_PER_BATCH):
-                    part = rows[s : s + LINES_PER_BATCH]
+                lines = open_text(path, content, member)
+                layout = layouts.get(next(lines, ""))
+                rows = ((i, line) for i, line in enumerate(lines, start=1) if line != "")
+                while part := list(islice(rows, LINES_PER_BATCH)):
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array([path] * len(part), pa.string()),

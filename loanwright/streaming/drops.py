@@ -36,13 +36,18 @@ def ingest_drops(
         .option("maxFilesPerTrigger", files_per_batch)
         .load(drop_root)
     )
-    log = AppendLog(spark, f"{root}/raw", schema)
     bare = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", drop_root).lstrip("/").rstrip("/")
     pattern = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?/*" + re.escape(bare) + r"/(.*)$"
 
+    return ingest_drop_rows(stream.withColumn("path", F.regexp_extract("path", pattern, 1)), root, schema)
+
+
+def ingest_drop_rows(stream: DataFrame, root: str, schema: str = APPLICATION_DROP_SCHEMA) -> DataFrame:
+    """Ingest every CSV and zip file of a stream whose rows hold one file each (path, content)."""
+    log = AppendLog(stream.sparkSession, f"{root}/raw", schema)
+
     def step(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select(F.regexp_extract("path", pattern, 1).alias("path"), "content")
-        log.write(read_drops_as(files, schema), batch_id)
+        log.write(read_drops_as(batch.select("path", "content"), schema), batch_id)
 
     run_available(stream, step, f"{root}/_checkpoint")
     return log.read()

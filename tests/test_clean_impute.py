@@ -11,25 +11,16 @@ from loanwright.operators import clean, impute
 
 @pytest.fixture()
 def sentinel_rows(spark):
-    return spark.createDataFrame(
-        [
-            (100001, "Cash loans", -1000, 150000),
-            (100002, "Cash loans", 365243, 250000),
-            (100003, "Revolving loans", -500, 100000),
-            (100004, "Cash loans", 365243, 135000),
-            (100005, "Cash loans", -2500, 180000),
-        ],
-        "SK_ID_CURR bigint, NAME_CONTRACT_TYPE string, DAYS_EMPLOYED bigint, AMT_INCOME_TOTAL bigint",
-    )
+    """The sentinel beside null, its neighbours, its negative, and the same number elsewhere."""
+    days = [365243, None, 365242, 365244, -365243, 0, 365243]
+    return spark.createDataFrame([(i, d, 365243) for i, d in enumerate(days)], "id int, DAYS_EMPLOYED bigint, AMT_INCOME_TOTAL bigint")
 
 
 def test_sentinels_become_null_and_nothing_else_changes(sentinel_rows):
     out = clean.null_sentinels(sentinel_rows, clean.EMPLOYMENT_SENTINELS)
     assert out.schema == sentinel_rows.schema
-    got = {r.SK_ID_CURR: r for r in out.collect()}
-    assert got[100002].DAYS_EMPLOYED is None and got[100004].DAYS_EMPLOYED is None
-    assert [got[k].DAYS_EMPLOYED for k in (100001, 100003, 100005)] == [-1000, -500, -2500]
-    assert [got[k].AMT_INCOME_TOTAL for k in sorted(got)] == [150000, 250000, 100000, 135000, 180000]
+    assert [r.DAYS_EMPLOYED for r in out.orderBy("id").collect()] == [None, None, 365242, 365244, -365243, 0, None]
+    assert {r.AMT_INCOME_TOTAL for r in out.collect()} == {365243}
 
 
 def test_absent_sentinel_column_passes_through(sentinel_rows):
@@ -55,25 +46,17 @@ def test_empty_columns_treat_nan_as_missing(spark):
 
 @pytest.fixture()
 def gappy(spark):
-    return spark.createDataFrame(
-        [
-            (0, 10.0, 1.0, "A", None, None),
-            (1, None, 1.0, "B", "X", None),
-            (2, 20.0, None, None, "Y", None),
-            (3, 30.0, 2.0, "B", "X", None),
-            (4, 40.0, 3.0, "C", None, None),
-        ],
-        "row_id bigint, NUM_COL_1 double, NUM_COL_2 double, CAT_COL_1 string, CAT_COL_2 string, EMPTY_COL double",
-    )
+    """An odd and an even number of values, negative ones, a clear mode, and an empty column."""
+    rows = [(-5.0, None, "late", None), (None, 8.0, "late", None), (2.0, -8.0, None, None), (100.0, None, "", None)]
+    return spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id int, odd double, even double, word string, nothing double")
 
 
 def test_medians_interpolate_and_modes_fill(gappy):
-    out = {r.row_id: r for r in impute.impute(gappy).collect()}
-    assert out[1].NUM_COL_1 == 25.0
-    assert out[2].NUM_COL_2 == 1.5
-    assert out[2].CAT_COL_1 == "B"
-    assert out[0].CAT_COL_2 == "X" and out[4].CAT_COL_2 == "X"
-    assert all(r.EMPTY_COL is None for r in out.values())
+    out = impute.impute(gappy).orderBy("id").collect()
+    assert [r.odd for r in out] == [-5.0, 2.0, 2.0, 100.0]
+    assert [r.even for r in out] == [0.0, 8.0, -8.0, 0.0]
+    assert [r.word for r in out] == ["late", "late", "late", ""]
+    assert {r.nothing for r in out} == {None}
 
 
 def test_integer_column_is_widened_when_filled(spark):
@@ -94,10 +77,9 @@ def test_imputing_twice_changes_nothing(gappy):
 
 
 def test_fills_apply_to_another_table(spark, gappy):
-    fills = impute.fit_fills(gappy, exclude=["row_id"])
-    other = spark.createDataFrame([(9, None, 5.0, "Z", None, None)], gappy.schema)
-    r = impute.apply_fills(other, fills).first()
-    assert (r.NUM_COL_1, r.NUM_COL_2, r.CAT_COL_1, r.CAT_COL_2, r.EMPTY_COL) == (25.0, 5.0, "Z", "X", None)
+    fills = impute.fit_fills(gappy, exclude=["id"])
+    other = spark.createDataFrame([(None, None, 7.5, None, None)], gappy.schema)
+    assert tuple(impute.apply_fills(other, fills).first()) == (None, 2.0, 7.5, "late", None)
 
 
 def test_integer_without_gaps_keeps_type_when_fills_applied(spark):

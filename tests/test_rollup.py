@@ -9,37 +9,23 @@ from loanwright.operators import rollup
 
 @pytest.fixture()
 def base(spark):
-    return spark.createDataFrame([(1001, 0, 50000), (1002, 1, 60000), (1003, 0, 70000)], "SK_ID_CURR bigint, TARGET bigint, AMT_INCOME_TOTAL bigint")
+    return spark.createDataFrame([(7, "x"), (8, "y"), (7, "z")], "SK_ID_CURR bigint, NOTE string")
 
 
 @pytest.fixture()
 def bureau(spark):
-    return spark.createDataFrame(
-        [
-            (1001, 501, -100, 1000, "Closed"),
-            (1001, 502, -200, 2000, "Active"),
-            (1002, 503, -50, 3000, "Closed"),
-            (1003, 504, -300, 4000, "Active"),
-            (1003, 505, -400, 5000, "Active"),
-            (1003, 506, -500, 6000, "Closed"),
-        ],
-        "SK_ID_CURR bigint, SK_ID_BUREAU bigint, DAYS_CREDIT bigint, AMT_CREDIT_SUM bigint, CREDIT_ACTIVE string",
-    )
+    """Applicant 7 has three credits, one a repeat; 9 is in no base table; one row lacks its key."""
+    rows = [(7, 70, -3, 0.5, "a"), (7, 71, 4, None, "b"), (7, 71, 4, None, "b"), (9, 90, -1, 2.0, "a"), (None, 99, 5, 9.0, "a")]
+    return spark.createDataFrame(rows, "SK_ID_CURR bigint, SK_ID_BUREAU bigint, AGE bigint, DEBT double, STATE string")
 
 
-def test_aggregate_and_merge_fixture(base, bureau):
-    out = rollup.aggregate_and_merge(base, bureau, "SK_ID_CURR", "BUREAU")
-    rows = {r.SK_ID_CURR: r for r in out.collect()}
-    assert len(rows) == 3
-    assert not any("CREDIT_ACTIVE" in c or "SK_ID_BUREAU" in c for c in out.columns)
-    r = rows[1001]
-    assert (r.BUREAU_DAYS_CREDIT_MEAN, r.BUREAU_DAYS_CREDIT_SUM, r.BUREAU_DAYS_CREDIT_MAX, r.BUREAU_DAYS_CREDIT_MIN, r.BUREAU_DAYS_CREDIT_COUNT) == (-150, -300, -100, -200, 2)
-    assert r.BUREAU_AMT_CREDIT_SUM_SUM == 3000
-    assert rows[1003].BUREAU_DAYS_CREDIT_MIN == -500
-    assert rows[1003].BUREAU_AMT_CREDIT_SUM_MEAN == 5000
-    assert rows[1003].BUREAU_AMT_CREDIT_SUM_COUNT == 3
-    assert out.columns[:3] == ["SK_ID_CURR", "TARGET", "AMT_INCOME_TOTAL"]
-    assert out.columns[3:8] == [f"BUREAU_DAYS_CREDIT_{s}" for s in ("MEAN", "SUM", "MAX", "MIN", "COUNT")]
+def test_aggregate_and_merge(base, bureau):
+    out = rollup.aggregate_and_merge(base, bureau, "SK_ID_CURR", "B")
+    stats = ("MEAN", "SUM", "MAX", "MIN", "COUNT")
+    assert out.columns == ["SK_ID_CURR", "NOTE"] + [f"B_{c}_{s}" for c in ("AGE", "DEBT") for s in stats]
+    rows = {r.NOTE: tuple(r)[2:] for r in out.collect()}
+    assert rows["x"] == rows["z"] == (5 / 3, 5, 4, -3, 3, 0.5, 0.5, 0.5, 0.5, 1)
+    assert rows["y"] == (None,) * 10
 
 
 def test_edge_groups(spark):
@@ -55,11 +41,11 @@ def test_edge_groups(spark):
 
 
 def test_join_keeps_every_base_row_and_nulls_for_childless(spark, bureau):
-    base = spark.createDataFrame([(1001,), (1001,), (9999,)], "SK_ID_CURR bigint")
+    base = spark.createDataFrame([(7,), (7,), (1,)], "SK_ID_CURR bigint")
     out = rollup.join_features(base, [rollup.rollup_features(bureau, "SK_ID_CURR", "BUREAU")])
     rows = out.collect()
     assert len(rows) == 3
-    lonely = [r for r in rows if r.SK_ID_CURR == 9999][0]
+    lonely = [r for r in rows if r.SK_ID_CURR == 1][0]
     assert all(v is None for k, v in lonely.asDict().items() if k != "SK_ID_CURR")
 
 
@@ -76,11 +62,10 @@ def test_results_ignore_partitioning(bureau):
 
 
 def test_rollup_through_grandchild(spark, bureau):
-    balance = spark.createDataFrame([(501, 0), (501, -1), (503, -2), (777, -3)], "SK_ID_BUREAU bigint, MONTHS_BALANCE int")
+    balance = spark.createDataFrame([(70, 0), (70, -1), (5, -3)], "SK_ID_BUREAU bigint, MONTHS_BALANCE int")
     out = {r.SK_ID_CURR: r for r in rollup.rollup_through(balance, bureau, "SK_ID_BUREAU", "SK_ID_CURR", "BB", "B").collect()}
-    assert out[1001].B_BB_MONTHS_BALANCE_COUNT_SUM == 2
-    assert out[1003].B_BB_MONTHS_BALANCE_COUNT_SUM == 0
-    assert out[1002].B_BB_MONTHS_BALANCE_MIN_MIN == -2
+    assert (out[7].B_BB_MONTHS_BALANCE_COUNT_SUM, out[7].B_BB_MONTHS_BALANCE_MIN_MIN) == (2, -1)
+    assert out[9].B_BB_MONTHS_BALANCE_COUNT_SUM == 0
 
 
 def test_lateness_and_counts(spark):
