@@ -20,7 +20,7 @@ from loanwright.llm.storage import stored
 
 PIECES_AT_ONCE = 20_000
 DOCS_PER_BUCKET = 4096
-ROUNDS_PER_BLOCK = 64
+ROUNDS_PER_BLOCK = 8
 # `str.split` takes these for white space; tokenizers do not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
