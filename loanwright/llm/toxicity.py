@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -79,22 +80,25 @@ def fit(
     over all its distinct words instead, which finds the words that only toxic texts hold.
     """
     rng = np.random.default_rng(seed)
-    split = [t.split() for t in texts]
-    vocabulary = sorted(set().union(*split)) if split else []
-    index = {w: i for i, w in enumerate(vocabulary)}
-    docs = [np.fromiter(map(index.__getitem__, s), np.int64, len(s)) for s in split]
-    grams = [subwords(w, buckets) for w in vocabulary]
-    sizes = np.array([len(g) for g in grams], np.int64)
-    flat = np.fromiter((b for g in grams for b in g), np.int64)
+    # Texts are split one at a time and kept as word numbers: the driver holds little else.
+    index: dict[str, int] = {}
+    docs = [np.array([index.setdefault(w, len(index)) for w in t.split()], np.int32) for t in texts]
+    buffer, lengths_of = array("i"), array("i")
+    for word in index:
+        grams = subwords(word, buckets)
+        buffer.extend(grams)
+        lengths_of.append(len(grams))
+    del index
+    flat, sizes = np.array(buffer, np.int32), np.array(lengths_of, np.int64)
     starts = np.concatenate(([0], np.cumsum(sizes)))
     model = ToxicityModel(
-        rng.normal(0, 0.1, (buckets, dimensions)), rng.normal(0, 0.1, (dimensions, 2)), np.zeros(2), span
+        rng.normal(0, 0.1, (buckets, dimensions)).astype(np.float32), rng.normal(0, 0.1, (dimensions, 2)), np.zeros(2), span
     )
     squares = np.full(buckets, 1e-6)
     y = np.array(labels, np.int64)
     used = [i for i in range(len(docs)) if len(docs[i])]
     share = np.bincount(y[used], minlength=2) if used else np.ones(2)
-    batches = max(1, min(len(used) // 8, max(12, len(used) // 256)))
+    batches = max(1, min(len(used) // 8, max(12, len(used) // 64)))
     for epoch in range(epochs if used and share.min() else 0):
         margins = model.vectors @ (model.weights[:, 1] - model.weights[:, 0])
         by_word = np.add.reduceat(margins[flat], starts[:-1]) / sizes
