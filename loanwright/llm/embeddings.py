@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from loanwright.llm.storage import stored
 BLOCK = 1024
 MAX_NEIGHBOURS = 32
 AUDITED = 200
+LINKED = 100
 
 
 def nn_descent(x: np.ndarray, threshold: float, width: int = 8, seed: int = 0) -> np.ndarray:
@@ -145,34 +147,53 @@ def _links_of_round(vectors: DataFrame, round_: int, threshold: float) -> DataFr
     return _per_group(dealt.select("id", "vector", "label", "block", "part"), ["label", "block", "part"], search, "a bigint, b bigint")
 
 
-def _audit(vectors: DataFrame, groups: DataFrame, threshold: float) -> tuple[float, DataFrame]:
-    """Compare AUDITED vectors with all others: the share of links found, and those missed."""
-    sample = vectors.orderBy(F.xxhash64("id"), "id").select("id", "label", "vector").limit(AUDITED).collect()
-    by_kind: dict[tuple, tuple[list[int], list[np.ndarray]]] = {}
-    for r in sample:
-        v = np.array(r["vector"])
-        ids, units = by_kind.setdefault((r["label"], len(v)), ([], []))
-        ids.append(r["id"])
-        units.append(v / np.linalg.norm(v))
+def _links_with(sample: pa.Table, vectors: DataFrame, threshold: float) -> DataFrame:
+    """All links (a, b) between the sampled vectors, a, and any vector, b."""
+    by_label = {}
+    for label in set(sample["label"].to_pylist()):
+        mine = sample.filter(pc.equal(sample["label"], label)).to_batches()
+        by_label[label] = _ids(mine), _unit_vectors(mine)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = [], []
-            for i, label, vector in zip(batch.column("id").to_pylist(), batch.column("label").to_pylist(), batch.column("vector")):
-                v = vector.values.to_numpy()
-                ids, units = by_kind.get((label, len(v)), ((), ()))
-                if ids:
-                    hits = np.flatnonzero(np.array(units) @ v / np.linalg.norm(v) >= threshold)
-                    a += [ids[h] for h in hits if ids[h] != i]
-                    b += [i] * (len(a) - len(b))
-            yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
-    true = vectors.select("id", "label", "vector").mapInArrow(run, "a bigint, b bigint")
+            labels = np.array(batch.column("label").to_pylist(), object)
+            for label in by_label.keys() & set(labels):
+                (ids, units), rows = by_label[label], np.flatnonzero(labels == label)
+                for at in range(0, len(rows), BLOCK):
+                    part = [batch.take(pa.array(rows[at : at + BLOCK]))]
+                    other, mine = np.nonzero(_unit_vectors(part) @ units.T >= threshold)
+                    a, b = ids[mine], _ids(part)[other]
+                    yield pa.record_batch([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
+
+    return vectors.select("id", "label", "vector").mapInArrow(run, "a bigint, b bigint")
+
+
+def _audit(vectors: DataFrame, groups: DataFrame, threshold: float, last: int | None) -> tuple[float, DataFrame, int | None]:
+    """Compare a new random sample with all vectors, until LINKED sampled ones have links.
+
+    Vectors are drawn in the order of their ids' hashes (one-to-one for bigint), after `last`.
+    Returns the share of linked vectors whose links all lie in their group, the links that do
+    not, and the last hash drawn: null when no vector is left, so that all links are known.
+    """
+    drawn = vectors.select("id", "label", "vector", F.xxhash64("id").alias("draw"))
+    true, linked, size = None, 0, AUDITED
+    while linked < LINKED:
+        sample = (drawn if last is None else drawn.where(F.col("draw") > last)).orderBy("draw").limit(size).toArrow()
+        if len(sample):
+            links = stored(_links_with(sample, vectors, threshold), "audited-links")
+            linked += links.select("a").distinct().count()
+            true = links if true is None else true.unionByName(links)
+        last = pc.max(sample["draw"]).as_py() if len(sample) == size else None
+        if last is None:
+            break
+        size = min(2 * size, 4 * BLOCK)
+    if not linked:
+        return 1.0, groups.selectExpr("node AS a", "node AS b").limit(0), last
     for side in ("a", "b"):
         true = true.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}")), side, "left")
     true = stored(true.selectExpr("a", "b", "group_a <=> group_b AND group_a IS NOT NULL AS found"), "audited-links")
-    total, found = true.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.col("found").cast("int")), F.lit(0))).first()
-    return (found / total if total else 1.0), true.where("NOT found").select("a", "b")
+    recall = true.groupBy("a").agg(F.expr("CAST(bool_and(found) AS int) AS whole")).agg(F.avg("whole")).first()[0]
+    return recall, true.where("NOT found").select("a", "b"), last
 
 
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
@@ -204,8 +225,9 @@ def near_duplicate_vectors(
     vectors: vec_id, embedding, label; other columns are ignored. Rows without a label, and
     vectors that are null, empty, zero or hold null or non-finite numbers, link with nothing.
     Equal vectors are searched once, so a group of copies has no cost of its own. After the
-    first `rounds` searches, a sample is compared with every vector; searches go on until
-    min_recall of the sample's links are found. Links are then counted exactly in each group.
+    first `rounds` searches, a sample is compared with every vector. Searches go on until, in a
+    new sample, min_recall of the linked vectors have all their links inside their group, or
+    until every vector has been sampled. Links are then counted exactly in each group.
 
     Returns one row per vector: vec_id, n_links and component_id, the smallest vec_id it reaches.
     """
@@ -222,15 +244,15 @@ def near_duplicate_vectors(
     counts = classes.groupBy("label", F.size("vector").alias("d")).agg(F.count(F.lit(1)).alias("in_label"))
     searched = classes.withColumn("d", F.size("vector")).join(counts, ["label", "d"])
     searched = searched.withColumn("label", F.concat_ws("/", "d", "label"))
-    edges, done, recall = None, 0, 0.0
-    while recall < min_recall:
+    edges, done, recall, last = None, 0, 0.0, None
+    while recall < min_recall and (last is not None or not done):
         for round_ in range(done, done + rounds):
             found = _links_of_round(searched, round_, threshold)
             edges = found if edges is None else edges.unionByName(found)
         done += rounds
         groups = connected_components(edges := stored(edges, "vector-links"))
-        recall, missed = _audit(searched, groups, threshold)
-        log.info("%d searches found %.4f of the audited links", done, recall)
+        recall, missed, last = _audit(searched, groups, threshold, last)
+        log.info("%d searches found all links of %.4f of the audited vectors", done, recall)
         edges = edges.unionByName(missed)
     if recall < 1:
         groups = connected_components(edges)

@@ -221,6 +221,22 @@ def test_vector_groups(spark):
     assert got == {i: (int(linked[i].sum()), int(group[i])) for i in range(n)} | {i: (0, i) for i in range(n, n + 5)}
 
 
+def lone_pairs(rng, n, size=64, cosine=0.94):
+    """n random unit vectors, then for each one more at this cosine to it."""
+    a, b = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.normal(size=(2, n, size)))
+    b -= (a * b).sum(1, keepdims=True) * a
+    return np.concatenate((a, cosine * a + (1 - cosine**2) ** 0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)))
+
+
+def test_vector_audit_does_not_trust_its_own_repairs(spark, monkeypatch):
+    """With a search that finds nothing, only the audits' samples can find the links."""
+    monkeypatch.setattr(embeddings, "nn_descent", lambda x, *_, **__: (np.arange(len(x))[:, None] + 1) % len(x))
+    x = lone_pairs(np.random.default_rng(6), 300)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(x)]
+    got = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == {i: (1, i % 300) for i in range(600)}
+
+
 def test_toxicity_knows_unseen_spellings():
     """Invented insults with a common stem; the held-out texts use endings never seen before."""
     rng = random.Random(3)
