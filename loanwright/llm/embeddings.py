@@ -25,7 +25,8 @@ def nn_descent(x: np.ndarray, threshold: float, width: int = 8, seed: int = 0) -
 
     Lists start at random. Each round compares every row with the neighbours of its neighbours
     in both directions and keeps the best, until little changes. While some list is full of
-    links (cosine at or above threshold), lists double, up to MAX_NEIGHBOURS.
+    links (cosine at or above threshold), lists double, up to MAX_NEIGHBOURS. A list still full
+    then may lack links.
     """
     n, rng, x = len(x), np.random.default_rng(seed), x.astype(np.float32)
     width = min(width, n - 1)
@@ -61,10 +62,18 @@ def nn_descent(x: np.ndarray, threshold: float, width: int = 8, seed: int = 0) -
     return graph
 
 
-def _roots(links: np.ndarray, graph: np.ndarray) -> np.ndarray:
-    """Smallest row index that each row reaches over its links."""
-    root = np.arange(len(graph))
-    a, b = np.repeat(root, graph.shape[1])[links.ravel()], graph.ravel()[links.ravel()]
+def _linked_rows(x: np.ndarray, graph: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links (a, b) between rows of x. A row whose list is full of links is compared with all rows."""
+    links = np.stack([np.einsum("ij,ij->i", x, x[c]) for c in graph.T], axis=1) >= threshold
+    full = np.flatnonzero(links.all(axis=1))
+    a, nth = np.nonzero(links)
+    more, b = np.nonzero(x[full] @ x.T >= threshold)
+    return np.concatenate((a, full[more])), np.concatenate((graph[a, nth], b))
+
+
+def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Smallest of n row indices that each row reaches over links (a, b)."""
+    root = np.arange(n)
     while True:
         low = root.copy()
         np.minimum.at(low, a, root[b])
@@ -139,8 +148,7 @@ def _links_of_round(vectors: DataFrame, round_: int, threshold: float) -> DataFr
         if len(x) < 2:
             return None
         graph = nn_descent(x, threshold, seed=round_)
-        links = np.stack([np.einsum("ij,ij->i", x, x[c]) for c in graph.T], axis=1) >= threshold
-        root = _roots(links, graph)
+        root = _roots(len(x), *_linked_rows(x, graph, threshold))
         linked = root != np.arange(len(x))
         return (ids[linked], ids[root[linked]]) if linked.any() else None
 

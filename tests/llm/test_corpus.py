@@ -237,6 +237,17 @@ def test_vector_audit_does_not_trust_its_own_repairs(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == {i: (1, i % 300) for i in range(600)}
 
 
+def test_links_between_two_tight_groups_are_found():
+    """Every neighbour list fills up inside its own group; the groups meet at a lower cosine."""
+    rng = np.random.default_rng(8)
+    centres = lone_pairs(rng, 1, cosine=0.955)
+    x = np.repeat(centres, 400, axis=0) + rng.normal(0, 0.0195, (800, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    cosines, graph = x @ x.T, embeddings.nn_descent(x, 0.93)
+    assert cosines[:400, 400:].max() > 0.95 and (graph[:400] < 400).all() and (graph[400:] >= 400).all()
+    assert (embeddings._roots(800, *embeddings._linked_rows(x, graph, 0.93)) == 0).all()
+
+
 def test_toxicity_knows_unseen_spellings():
     """Invented insults with a common stem; the held-out texts use endings never seen before."""
     rng = random.Random(3)
