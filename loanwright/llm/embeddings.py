@@ -16,6 +16,7 @@ from loanwright.llm.storage import stored
 
 BLOCK = 1024
 MAX_NEIGHBOURS = 32
+MAX_PLANES = 24
 AUDITED = 200
 LINKED = 100
 
@@ -122,37 +123,63 @@ def _ids(batches: list[pa.RecordBatch], name: str = "id") -> np.ndarray:
     return np.concatenate([b.column(name).to_numpy() for b in batches])
 
 
-def _links_of_round(vectors: DataFrame, round_: int, threshold: float) -> DataFrame:
-    """Links (a, b) found by one NN-descent over blocks of vectors on the same side of planes."""
-    planes = f"greatest(0, least(24, CAST(ceil(log2(in_label / {BLOCK})) AS int)))"
+def _projected(rows: DataFrame, cut: int) -> DataFrame:
+    """Replace the vectors by `at`: where they lie along as many random directions as n needs."""
 
-    def codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = [v.values.to_numpy() for v in batch.column("vector")]
-            normals = {d: np.random.default_rng([round_, d]).normal(size=(24, d)) for d in {len(v) for v in x}}
-            sides = [int((normals[len(v)] @ v > 0) @ (1 << np.arange(24))) for v in x]
-            used = batch.column("planes").to_pylist()
-            block = [s >> (24 - p) for s, p in zip(sides, used)]
-            columns = [batch.column(c) for c in ("id", "label", "vector")] + [pa.array(block, pa.int64())]
-            yield pa.record_batch(columns, names=["id", "label", "vector", "block"])
-
-    coded = vectors.selectExpr("id", "label", "vector", f"{planes} AS planes").mapInArrow(
-        codes, "id bigint, label string, vector array<double>, block bigint"
+            sizes, rounds = pc.list_value_length(batch.column("vector")).to_numpy(), _ids([batch], "round")
+            at = np.empty((len(batch), MAX_PLANES))
+            for d, round_ in set(zip(sizes.tolist(), rounds.tolist())):
+                mine = np.flatnonzero((sizes == d) & (rounds == round_))
+                normals = np.random.default_rng([round_, cut, d]).normal(size=(MAX_PLANES, d))
+                at[mine] = _unit_vectors([batch.take(pa.array(mine))]) @ normals.T
+            columns = [batch.column(c) for c in ("id", "label", "round", "block", "n")] + [pa.array(list(at), pa.list_(pa.float64()))]
+            yield pa.record_batch(columns, names=["id", "label", "round", "block", "n", "at"])
+
+    found = rows.select("id", "label", "round", "block", "n", "vector").mapInArrow(
+        run, "id bigint, label string, round int, block bigint, n bigint, at array<double>"
     )
-    # Near copies fall on the same side of every plane: large blocks are dealt out at random.
-    sizes = coded.groupBy("label", "block").agg(F.count(F.lit(1)).alias("n"))
-    dealt = coded.join(sizes, ["label", "block"]).withColumn("part", F.expr(f"pmod(xxhash64(id, {round_}), CAST(ceil(n / {2 * BLOCK}) AS bigint))"))
+    return found.withColumn("at", F.expr(f"slice(at, 1, least({MAX_PLANES}, CAST(ceil(log2(n / {BLOCK})) AS int)))"))
+
+
+def _blocks(vectors: DataFrame, rounds: range) -> DataFrame:
+    """The vectors once per round, each in a block of at most 2 * BLOCK vectors of its label.
+
+    Larger blocks are cut by random planes through their mean, again and again, so that near
+    vectors mostly stay together however dense their surroundings are. Vectors that no plane
+    parts have one direction and are all linked: only those are dealt out at random.
+    """
+    keys, fits = ["label", "round", "block"], f"n <= {2 * BLOCK}"
+    every = vectors.selectExpr("id", "label", "vector", "in_label AS n", f"explode(sequence({rounds[0]}, {rounds[-1]})) AS round", "0L AS block")
+    ready, rest, cut = every.where(fits), every.where(f"NOT {fits}"), 0
+    while not rest.isEmpty():
+        placed = stored(_projected(rest, cut), "projections")
+        means = ", ".join(f"avg(get(at, {i}))" for i in range(MAX_PLANES))
+        centres = placed.groupBy(keys).agg(F.expr(f"array({means})").alias("mean"), F.expr("max(at[0]) - min(at[0]) > 1e-6").alias("parts"))
+        side = "xxhash64(block, transform(at, (x, i) -> x > mean[i]))"
+        dealt = f"xxhash64(block, pmod(xxhash64(id, round, {cut}), CAST(ceil(n / {BLOCK}) AS bigint)))"
+        cut_up = placed.join(centres, keys).selectExpr("id", "label", "round", f"CASE WHEN parts THEN {side} ELSE {dealt} END AS block")
+        sizes = cut_up.groupBy(keys).agg(F.count(F.lit(1)).alias("n"))
+        blocks = stored(cut_up.join(sizes, keys), "vector-blocks").join(vectors.select("id", "vector"), "id")
+        ready, rest, cut = ready.unionByName(blocks.where(fits)), blocks.where(f"NOT {fits}"), cut + 1
+    return ready
+
+
+def _links_of_rounds(vectors: DataFrame, rounds: range, threshold: float) -> DataFrame:
+    """Links (a, b) found by one NN-descent in every block of each round."""
 
     def search(batches: list[pa.RecordBatch]) -> tuple | None:
         x, ids = _unit_vectors(batches), _ids(batches)
         if len(x) < 2:
             return None
-        graph = nn_descent(x, threshold, seed=round_)
+        graph = nn_descent(x, threshold, seed=int(_ids(batches, "seed")[0]))
         root = _roots(len(x), *_linked_rows(x, graph, threshold))
         linked = root != np.arange(len(x))
         return (ids[linked], ids[root[linked]]) if linked.any() else None
 
-    return _per_group(dealt.select("id", "vector", "label", "block", "part"), ["label", "block", "part"], search, "a bigint, b bigint")
+    blocks = _blocks(vectors, rounds).selectExpr("id", "vector", "round AS seed", "label", "round", "block")
+    return _per_group(blocks, ["label", "round", "block"], search, "a bigint, b bigint")
 
 
 def _links_with(sample: pa.Table, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -254,9 +281,8 @@ def near_duplicate_vectors(
     searched = searched.withColumn("label", F.concat_ws("/", "d", "label"))
     edges, done, recall, last = None, 0, 0.0, None
     while recall < min_recall and (last is not None or not done):
-        for round_ in range(done, done + rounds):
-            found = _links_of_round(searched, round_, threshold)
-            edges = found if edges is None else edges.unionByName(found)
+        found = _links_of_rounds(searched, range(done, done + rounds), threshold)
+        edges = found if edges is None else edges.unionByName(found)
         done += rounds
         groups = connected_components(edges := stored(edges, "vector-links"))
         recall, missed, last = _audit(searched, groups, threshold, last)

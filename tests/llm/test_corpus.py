@@ -248,6 +248,20 @@ def test_links_between_two_tight_groups_are_found():
     assert (embeddings._roots(800, *embeddings._linked_rows(x, graph, 0.93)) == 0).all()
 
 
+def test_small_groups_in_a_dense_region_share_blocks(spark, monkeypatch):
+    """Pairs linked only to each other, among many vectors on the same side of most planes."""
+    monkeypatch.setattr(embeddings, "BLOCK", 32)
+    rng = np.random.default_rng(9)
+    x = np.concatenate((lone_pairs(rng, 1000, cosine=0.999), np.tile(rng.normal(size=64), (200, 1)) * np.arange(1, 201)[:, None]))
+    x[:2000] = 0.2 * x[:2000] + np.eye(64)[0]
+    rows = [(i, "a", v.tolist(), len(x)) for i, v in enumerate(x)]
+    vectors = spark.createDataFrame(rows, "id long, label string, vector array<double>, in_label long")
+    blocks = embeddings._blocks(vectors, range(6)).select("id", "round", "block").toPandas()
+    assert len(blocks) == 6 * len(x) and blocks.groupby(["round", "block"]).size().max() <= 64
+    block = blocks.pivot(index="id", columns="round", values="block").to_numpy()
+    assert (block[:1000] == block[1000:2000]).any(axis=1).mean() > 0.99
+
+
 def test_toxicity_knows_unseen_spellings():
     """Invented insults with a common stem; the held-out texts use endings never seen before."""
     rng = random.Random(3)
