@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanwright.llm.storage import stored
 
-BLANKS = r"' \t\n\u000B\f\r'"
+BLANKS = r"' \t\n\u000B\u000C\r'"
 BLANK_RUN = r"'[ \\t-\\r]+'"
 WORDS = f"transform(split(trim(BOTH {BLANKS} FROM line), {BLANK_RUN}), w -> xxhash64(w))"
 BLOCK = 256

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from loanwright.llm.storage import stored
 
-BLANKS = r"' \t\n\u000B\f\r'"
+BLANKS = r"' \t\n\u000B\u000C\r'"
 BLANK_RUN = r"'[ \\t-\\r]+'"
 
 # Each rule: its value, the condition to vote "bad" and the condition to vote "good".

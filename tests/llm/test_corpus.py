@@ -34,6 +34,7 @@ def texts() -> dict[int, str | None]:
     made += [prose(rng, rng.randint(5, 120)) for _ in range(30)]
     made += [made[12], made[12], made[13] + " extra", made[14].replace("the", "thus", 1), prose(rng, 6000)]
     made += [made[15] + "\n" + made[16], (made[17] + "\n") * 3, "%%% ### $$$ *** &&& " * 12]
+    made += ["f", "\f", "fa b c d e\nfa b c d e f", "\fa b c d e a b c d e\f"]
     return dict(enumerate(made))
 
 
@@ -146,6 +147,11 @@ def test_line_dedup(spark):
     }
 
 
+def test_line_dedup_trims_form_feeds_but_no_letters(spark):
+    docs = spark.createDataFrame([(1, "all\nfall\nal\nalf\nf\n\f\n\fall\f")], "doc_id long, text string")
+    assert lines.drop_repeated_lines(docs).first().text == "all\nfall\nal\nalf\nf\n\f"
+
+
 def repeated_bytes(texts, length=100):
     seen, left = set(), {}
     for i in sorted(texts):
