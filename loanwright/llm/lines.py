@@ -36,30 +36,33 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     """One row per line with a word: where it is, its hash and the hashes of its halves.
 
     Lines within one word edit share their first or their second half. Lines of odd length
-    have two of each, so that they meet lines with one word more or less.
+    have two of each, so that they meet lines with one word more or less. Lines one word short
+    of min_words only have to meet longer ones, as the earlier line.
     """
     lines = docs.selectExpr("doc_id", "posexplode(split(text, '\\n')) AS (line_no, line)")
     lines = lines.where(f"trim(BOTH {BLANKS} FROM line) <> ''")
     halves = (
-        "flatten(transform(CASE WHEN size(w) % 2 = 0 THEN array(size(w) div 2) ELSE array(size(w) div 2, size(w) div 2 + 1) END, "
+        f"flatten(transform(CASE WHEN size(w) % 2 = 0 OR size(w) < {min_words} THEN array((size(w) + 1) div 2) ELSE array(size(w) div 2, size(w) div 2 + 1) END, "
         "h -> array(xxhash64(1, slice(w, 1, h)), xxhash64(2, slice(w, -h, h)))))"
     )
     return lines.selectExpr("doc_id", "line_no", f"{WORDS} AS w").selectExpr(
         "struct(doc_id, line_no) AS at",
         "xxhash64(w) AS line_hash",
-        f"CASE WHEN size(w) >= {min_words} THEN {halves} ELSE CAST(array() AS array<bigint>) END AS halves",
+        f"CASE WHEN size(w) >= {min_words} - 1 THEN {halves} ELSE CAST(array() AS array<bigint>) END AS halves",
+        f"size(w) >= {min_words} AS long",
     )
 
 
 def _candidates(firsts: DataFrame) -> DataFrame:
-    """First positions of the different lines that share a half with another one."""
-    halves = firsts.selectExpr("line_hash", "at", "explode(halves) AS half")
-    shared = halves.groupBy("half").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a <> b")
+    """First positions of the different lines that share a half with another one, one of them long."""
+    halves = firsts.selectExpr("line_hash", "at", "long", "explode(halves) AS half")
+    shared = halves.groupBy("half").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b"), F.expr("bool_or(long) AS long"))
+    shared = shared.where("a <> b AND long")
     return halves.join(shared, "half", "left_semi").select("line_hash", "at").distinct()
 
 
-def _near_copies(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Hashes of lines that are one word edit away from an earlier line."""
+def _near_copies(docs: DataFrame, candidates: DataFrame, min_words: int) -> DataFrame:
+    """Hashes of lines of min_words words or more that are one word edit away from an earlier line."""
     wanted = candidates.groupBy("at.doc_id").agg(F.collect_list(F.struct("at.line_no", "line_hash")).alias("wanted"))
     texts = docs.join(wanted, "doc_id").selectExpr(
         "doc_id", "inline(transform(wanted, x -> struct(x.line_no, x.line_hash, split(text, '\\n')[x.line_no] AS line)))"
@@ -71,8 +74,9 @@ def _near_copies(docs: DataFrame, candidates: DataFrame) -> DataFrame:
         "at", "line_hash", "size(w) AS n", f"{_chain('w')} AS head", f"element_at(transform(array(reverse(w)), r -> {_chain('r')}), 1) AS tail"
     )
     # A variant is a line with a hole: in place of a word (cut = 1) or between two (cut = 0).
+    # Shorter lines only serve as the earlier line, to which a word is added.
     variants = (
-        "flatten(transform(array(0, 1), cut -> transform(sequence(0, n - cut), "
+        f"flatten(transform(CASE WHEN n < {min_words} THEN array(0) ELSE array(0, 1) END, cut -> transform(sequence(0, n - cut), "
         "i -> struct(i AS before, n - cut - i AS after, xxhash64(head[i], tail[n - cut - i]) AS variant))))"
     )
     variants = stored(chained.selectExpr("at", "line_hash", f"inline({variants})"), "line-variants")
@@ -84,7 +88,7 @@ def _near_copies(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     theirs = texts.select(F.col("line_hash").alias("first_hash"), F.col("words").alias("b"))
     same = (
         "slice(a, 1, before) = slice(b, 1, before) AND slice(reverse(a), 1, after) = slice(reverse(b), 1, after) "
-        "AND greatest(size(a), size(b)) - before - after <= 1"
+        f"AND greatest(size(a), size(b)) - before - after <= 1 AND size(a) >= {min_words}"
     )
     return pairs.join(mine, "line_hash").join(theirs, "first_hash").where(same).select("line_hash")
 
@@ -96,9 +100,9 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     """
     whole = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text")
     lines = stored(_lines(whole, min_words), "lines")
-    firsts = lines.groupBy("line_hash").agg(F.min("at").alias("at"), F.first("halves").alias("halves"))
+    firsts = lines.groupBy("line_hash").agg(F.min("at").alias("at"), F.first("halves").alias("halves"), F.first("long").alias("long"))
     firsts = stored(firsts, "first-lines")
-    near = _near_copies(whole, _candidates(firsts)).withColumn("near", F.lit(True))
+    near = _near_copies(whole, _candidates(firsts), min_words).withColumn("near", F.lit(True))
     verdicts = firsts.select("line_hash", F.col("at").alias("first_at")).join(near, "line_hash", "left")
     removed = lines.select("at", "line_hash").join(verdicts, "line_hash").where("near OR at <> first_at")
     return removed.groupBy("at.doc_id").agg(F.sort_array(F.collect_list("at.line_no")).alias("removed"))

@@ -152,6 +152,15 @@ def test_line_dedup_trims_form_feeds_but_no_letters(spark):
     assert lines.drop_repeated_lines(docs).first().text == "all\nfall\nal\nalf\nf\n\f"
 
 
+def test_line_dedup_compares_with_earlier_lines_one_word_too_short(spark):
+    line = "one two three four five six seven"
+    first = [line, "a b c d e f g", "a b c d e f x"]
+    later = ["zero " + line, line.replace("four", "four more"), line + " eight", line.replace("two", "2"), "a b c d e f g h i"]
+    docs = spark.createDataFrame([(1, "\n".join(first)), (2, "\n".join(later))], "doc_id long, text string")
+    for min_words, removed in ((8, {2: [0, 1, 2]}), (9, {})):
+        assert {r.doc_id: r.removed for r in lines.repeated_lines(docs, min_words).collect()} == removed
+
+
 def repeated_bytes(texts, length=100):
     seen, left = set(), {}
     for i in sorted(texts):
