@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -67,20 +68,30 @@ TOKENS = r"""array_distinct(concat(
     transform(filter(split(regexp_extract(url, '\\?([^#]*)', 1), '&'), x -> x <> ''), x -> concat('query:', split(x, '=')[0]))))"""
 
 
-def mine_rules(
-    judged: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8, max_tokens: int = 10
-) -> list[TokenRule]:
+def mine_rules(judged: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8) -> list[TokenRule]:
     """Token combinations that foretell a verdict, found by FP-growth over all judged URLs.
 
-    judged: url, host, path, verdict; rows without a verdict are left out. Combinations are
-    sought among the first max_tokens tokens of a URL, so one URL supports 2 ** max_tokens of
-    them at most and the number of rules has a bound (2 ** max_tokens / min_support) that does
-    not grow with the table. A rule is dropped when part of its tokens already gives the same
-    verdict with the same confidence or more.
+    judged: url, host, path, verdict; rows without a verdict are left out. A rule is dropped
+    when part of its tokens already gives the same verdict with the same confidence or more. So
+    a token that only ever meets one verdict is a rule by itself and in no other, and
+    combinations are sought only among the other tokens that min_support of the URLs hold.
     """
-    items = judged.where("verdict IS NOT NULL").selectExpr(
-        f"concat(slice({TOKENS}, 1, {max_tokens}), array(concat('verdict:', verdict))) AS items"
+    items = judged.where("verdict IS NOT NULL").selectExpr(f"{TOKENS} AS tokens", "verdict")
+    total = items.count()
+    tokens = items.selectExpr("explode(tokens) AS token", "verdict").groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.min("verdict").alias("verdict"), F.expr("min(verdict) <> max(verdict)").alias("mixed")
     )
+    common = tokens.where(F.col("n") >= math.ceil(min_support * total)).collect()
+    rules = [TokenRule(frozenset([r["token"]]), r["verdict"], 1.0, r["n"] / total) for r in common if not r["mixed"]]
+    mixed = ", ".join(_text(r["token"]) for r in common if r["mixed"])
+    if mixed:
+        rules += _combinations(items.selectExpr(f"filter(tokens, t -> t IN ({mixed})) AS tokens", "verdict"), min_support, min_confidence)
+    return sorted(rules, key=lambda r: (-r.confidence, -r.support, len(r.tokens), sorted(r.tokens), r.verdict))
+
+
+def _combinations(urls: DataFrame, min_support: float, min_confidence: float) -> list[TokenRule]:
+    """Rules on the tokens of URLs with a verdict, without those that a part of them covers."""
+    items = urls.selectExpr("concat(tokens, array(concat('verdict:', verdict))) AS items")
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
     found = model.associationRules.where("startswith(consequent[0], 'verdict:')").collect()
     best: dict[frozenset[str], TokenRule] = {}
@@ -89,7 +100,7 @@ def mine_rules(
         shorter = (best.get(rule.tokens - {t}) for t in rule.tokens)
         covering = [s for s in shorter if s and s.verdict == rule.verdict and s.confidence >= rule.confidence]
         best[rule.tokens] = covering[0] if covering else rule
-    return sorted(set(best.values()), key=lambda r: (-r.confidence, -r.support, len(r.tokens), sorted(r.tokens), r.verdict))
+    return list(set(best.values()))
 
 
 def index_rules(rules: list[TokenRule]) -> dict[str, list[tuple[int, TokenRule]]]:

@@ -304,6 +304,16 @@ def test_url_filter(spark):
     ]
 
 
+def test_url_rules_use_every_token(spark):
+    """Late path segments and query keys count, also where URLs share more tokens than can be combined."""
+    rules = [urls.HostRule("block", "net"), urls.HostRule("allow", "org")]
+    long, keys = "/".join("abcdefghijklm"), "&".join(f"k{i}=1" for i in range(40))
+    rows = [(i, f"http://h{i}.net/{long}/spam?{keys}") for i in range(20)] + [(20 + i, f"http://h{i}.org/{long}/fine?id={i}") for i in range(20)]
+    rows += [(50, "http://x.com/spam"), (51, "http://x.com/fine"), (52, "http://x.com/?k39=2"), (53, "http://x.com/?id=2")]
+    got = {r.page_id: (r.verdict, r.confidence) for r in urls.filter_urls(spark.createDataFrame(rows, "page_id long, url string"), rules, "none").collect()}
+    assert [got[i] for i in range(50, 54)] == [("block", 1.0), ("allow", 1.0)] * 2
+
+
 def test_empty_tables(spark, folder):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     word_file, byte_file = os.path.join(folder, "word_bpe_49k.json"), os.path.join(folder, "byte_bpe_50k.json")
