@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanwright.llm import byte_bpe, embeddings, lines, packing, passages, quality, simhash, token_counts, toxicity, urls
+from loanwright.llm import byte_bpe, embeddings, exact, lines, packing, passages, quality, simhash, token_counts, toxicity, urls
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -105,3 +105,18 @@ def pack_training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def find_equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, which of all documents with the same text stays."""
+    return exact.equal_texts(table(spark, tables_dir, "documents"), {"text_sha256": "sha2(content, 256)"})
+
+
+EQUAL_DOCUMENTS_SQL = r"""
+WITH texts AS (
+  SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content FROM documents
+), grouped AS (
+  SELECT *, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size FROM texts WINDOW same AS (PARTITION BY content)
+)
+SELECT doc_id, keep_id, group_size, doc_id = keep_id AS kept, sha256(content) AS text_sha256 FROM grouped
+"""
