@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,10 +50,14 @@ def _children(spark, d):
 
 
 def reusable(df: DataFrame) -> DataFrame:
-    """Materialise a derived table in the shared checkpoint folder before several passes
-    read it, so each pass scans stored rows instead of recomputing the joins; this also
-    cuts the lineage, so a lost executor does not send the recovery back to the sources."""
-    return df.checkpoint(eager=True)
+    """Store a derived table as Parquet in the shared folder before several passes read it.
+
+    Each pass then reads only the columns that it needs instead of repeating the joins, and a
+    lost executor does not send the recovery back to the sources."""
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/loanwright/derived/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def merged_training(spark: SparkSession, d: str, reuse: bool = False) -> DataFrame:
@@ -340,9 +345,7 @@ def _feature_stage(spark, d, stage):
     child = next(c for c in jobs.credit_children(d) if c.stage == stage)
     store = _store(spark, d, stage)
     feats = jobs.child_features(spark, child, KEY)
-    if feats is None:
-        return None
-    return store.write(feats, stage)
+    return store.write(jobs.base_keys(spark, KEY) if feats is None else feats, stage, KEY)
 
 
 def bureau_features(spark: SparkSession, d: str) -> DataFrame:
@@ -371,7 +374,7 @@ def merge_features(spark: SparkSession, d: str) -> DataFrame:
     store = _store(spark, d, "merge_features")
     cleaned = jobs.clean_applications(table(spark, d, "application_train"))
     return jobs.build_features(
-        spark, store, lambda: store.write(cleaned, "cleaned_applications"), jobs.credit_children(d), KEY
+        spark, store, lambda: store.write(cleaned, "cleaned_applications", KEY), jobs.credit_children(d), KEY
     )["merged_features"]
 
 

@@ -58,15 +58,17 @@ def clean_job(
     """Read the applications, null the sentinels, store the cleaned table; read it back.
 
     An absent input fails before anything is written. The number of replaced values is
-    counted (a scan of the sentinel columns only) and logged.
+    counted (a scan of the sentinel columns only) and logged; a stage that is reused is not
+    counted again.
     """
     df = read_table(spark, source)
+    if store is not None and store.finished(target):
+        return store.read(target)
+    # Not by DataFrame.observe: Spark 4.1's session cannot be serialised after that, which breaks Spark ML.
     replaced = {(r["column"], r["sentinel"]): r["replaced"] for r in count_sentinels(df, sentinels).collect()}
     log.info("sentinel values replaced: %s", replaced)
     cleaned = clean_applications(df, sentinels)
-    if store is not None:
-        return store.write(cleaned, target)
-    return write_table(cleaned, target)
+    return store.write(cleaned, target, KEY) if store is not None else write_table(cleaned, target)
 
 
 def child_features(spark: SparkSession, child: Child, key: str = KEY, strict: bool = False) -> DataFrame | None:
@@ -100,16 +102,17 @@ def build_features(
     """Store each child's feature table, then the base joined to all of them.
 
     `base` may be a function that builds (and stores) the base table; it then runs side by
-    side with the child roll-ups, since neither needs the other.
+    side with the child roll-ups, since neither needs the other. Tables stored by key lie in
+    matching buckets, so the merge shuffles none of them again.
     """
     plans = [(c.stage, child_features(spark, c, key, strict)) for c in children]
     for name in [name for name, p in plans if p is None]:
         # Features of an earlier day must not pass for today's.
-        store.write(base_keys(spark, key), name)
+        store.write(base_keys(spark, key), name, key)
     plans = [(name, p) for name, p in plans if p is not None]
     with ThreadPoolExecutor(max_workers=len(plans) + 1) as pool:
         base_future = pool.submit(base) if callable(base) else None
-        futures = [(name, pool.submit(store.write, p, name)) for name, p in plans]
+        futures = [(name, pool.submit(store.write, p, name, key)) for name, p in plans]
         stored = {name: f.result() for name, f in futures}
         base_df = base_future.result() if base_future is not None else base
     merged = store.write(join_features(base_df, list(stored.values()), key), merged_stage)

@@ -110,12 +110,13 @@ def drop_records(drops: DataFrame, member: str = WANTED_MEMBER) -> tuple[DataFra
     return parsed.select(*out), names
 
 
-def infer_text_types(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
+def infer_text_types(records: DataFrame, names: Sequence[str], to_cast: bool = True) -> dict[str, str]:
     """bigint if every value is an optional sign and digits, else double if every value is a
     decimal number, else string; a column without values is double. One aggregate.
 
     A whole number too long for bigint raises an error that names its column, since neither
-    bigint nor double holds it exactly."""
+    bigint nor double holds it exactly; not so where the types are only reported and nothing is
+    cast to them (to_cast=False)."""
     if not names:
         return {}
     aggs = []
@@ -131,7 +132,7 @@ def infer_text_types(records: DataFrame, names: Sequence[str]) -> dict[str, str]
     out = {}
     for i, n in enumerate(names):
         present, not_int, not_dec, too_long = row[4 * i : 4 * i + 4]
-        if too_long and not_int == 0:
+        if to_cast and too_long and not_int == 0:
             raise ValueError(f"column {n} holds {too_long} whole numbers too long for bigint")
         out[n] = "double" if present == 0 else "bigint" if not_int == 0 else "double" if not_dec == 0 else "string"
     return out
@@ -187,7 +188,7 @@ def read_drops_as(drops: DataFrame, schema: str = APPLICATION_DROP_SCHEMA, membe
 def drop_column_types(drops: DataFrame, member: str = WANTED_MEMBER) -> DataFrame:
     """Per header column of all drops: 1-based position and decided type."""
     records, names = drop_records(select_drops(drops), member)
-    types = infer_text_types(records, names)
+    types = infer_text_types(records, names, to_cast=False)
     return drops.sparkSession.createDataFrame(
         [(n, i + 1, types[n]) for i, n in enumerate(names)], "column string, position int, type string"
     )
