@@ -4,8 +4,9 @@ Spark's exact `percentile` keeps a value-to-count map per group and merges it in
 task, which does not survive billions of distinct values. Here each quantile is found by
 bracketed selection:
 
-1. one aggregate gives every column's count, min, max and a `percentile_approx` bracket
-   around each wanted rank (bounded sketch memory, partial aggregation);
+1. one pass sketches every column and gives its count, min, max and a bracket around each
+   wanted rank. Sketches are merged in two levels: first among the input partitions of one
+   group, all columns together, then column by column, so no task merges all of them;
 2. one pass groups the values inside each column's brackets (values below a bracket
    collapse into a single count before the shuffle), and a running count over those few
    distinct values picks the exact order statistics, which are interpolated linearly.
@@ -29,7 +30,10 @@ from pyspark.sql import functions as F
 
 from loanwright.functions.columns import double_sql, present_sql
 
-DEFAULT_ACCURACY = 10_000
+# A sketch places a value within one part in this many of its true rank, nearly always.
+DEFAULT_ACCURACY = 1500
+# Groups of input partitions whose sketches are merged first.
+SKETCH_GROUPS = 64
 # Largest number of values a bracket may hold before it is narrowed further.
 MAX_BRACKET_ROWS = 2_000_000
 # Passes over the data to find brackets that are proven to hold their ranks.
@@ -74,14 +78,78 @@ def _lerp(a: float, b: float, t: float) -> float:
 
 @dataclass
 class QuantileSummary:
-    """Quantiles per column, with each column's non-null count, min and max, and the values
-    of any extra aggregates computed in the same first pass."""
+    """Quantiles per column, with each column's non-null count, min, max, mean and population
+    standard deviation, and the values of any extra counts taken in the same first pass."""
 
     values: dict[str, list[float | None]]
     counts: dict[str, int]
     extra: list
     mins: dict[str, float | None] = None
     maxs: dict[str, float | None] = None
+    means: dict[str, float | None] = None
+    deviations: dict[str, float | None] = None
+
+
+@dataclass
+class _Sketched:
+    """What one pass tells about one column."""
+
+    n: int = 0
+    low: float | None = None
+    high: float | None = None
+    quantiles: list[float] | None = None
+    mean: float | None = None
+    deviation: float | None = None
+
+
+def sketch_size(accuracy: int) -> int:
+    """Size parameter of a KLL sketch whose rank error is one part in `accuracy` (99% confidence)."""
+    return min(65_535, max(8, math.ceil((2.296 * accuracy) ** (1 / 0.9723))))
+
+
+def sketch_columns(
+    df: DataFrame, values: Sequence[str], ranks: Sequence[Sequence[float]], accuracy: int, counts: Sequence[str] = ()
+) -> tuple[list[_Sketched], list[int]]:
+    """Count, extremes, moments and approximate quantiles of each value expression, in one pass.
+
+    ranks: the wanted ranks (0 to 1) of each expression. counts: further aggregates that add up
+    over parts of the data, such as counts. Returns one result per expression, and the counts.
+    """
+    k, aggs, cells = sketch_size(accuracy), [], []
+    for i in range(len(values)):
+        x = f"x{i}"
+        aggs += [f"count({x}) AS n{i}", f"min({x}) AS lo{i}", f"max({x}) AS hi{i}", f"kll_sketch_agg_double({x}, {k}) AS s{i}"]
+        aggs += [f"avg({x}) AS m{i}", f"var_pop({x}) AS q{i}"]
+        cells.append(f"named_struct('id', {i}, 'n', n{i}, 'lo', lo{i}, 'hi', hi{i}, 's', s{i}, 'm', m{i}, 'q', q{i})")
+    empty = "'lo', CAST(NULL AS double), 'hi', CAST(NULL AS double), 's', CAST(NULL AS binary), 'm', CAST(NULL AS double), 'q', CAST(NULL AS double)"
+    for j, count in enumerate(counts):
+        aggs.append(f"{count} AS c{j}")
+        cells.append(f"named_struct('id', {-1 - j}, 'n', c{j}, {empty})")
+    inputs = df.selectExpr("*", f"spark_partition_id() % {SKETCH_GROUPS} AS _part", *[f"{v} AS x{i}" for i, v in enumerate(values)])
+    by_part = inputs.groupBy("_part").agg(*[F.expr(a) for a in aggs]).selectExpr(f"inline(array({', '.join(cells)}))")
+    merged = by_part.groupBy("id").agg(
+        F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"),
+        F.expr(f"kll_merge_agg_double(s, {k})").alias("s"), F.collect_list(F.struct("n", "m", "q")).alias("parts"),
+    )
+    # Spark takes constant ranks only, so columns with the same ranks share a branch.
+    branches: dict[str, list[str]] = {}
+    for i, of_one in enumerate(ranks):
+        if of_one:
+            branches.setdefault(", ".join(double_sql(r) for r in of_one), []).append(str(i))
+    quantiles = " ".join(
+        f"WHEN n > 0 AND id IN ({', '.join(ids)}) THEN kll_sketch_get_quantile_double(s, array({r}))" for r, ids in branches.items()
+    )
+    quantiles = f"CASE {quantiles} END" if branches else "CAST(NULL AS array<double>)"
+    rows = merged.selectExpr("id", "n", "lo", "hi", "parts", f"{quantiles} AS quantiles").collect()
+    found, extra = [_Sketched() for _ in values], [0] * len(counts)
+    for r in rows:
+        if r.id < 0:
+            extra[-1 - r.id] = r.n
+        elif r.n:
+            mean = math.fsum(p.n * p.m for p in r.parts if p.n) / r.n
+            spread = math.fsum(p.n * (p.q + (p.m - mean) ** 2) for p in r.parts if p.n)
+            found[r.id] = _Sketched(r.n, r.lo, r.hi, r.quantiles, mean, math.sqrt(spread / r.n))
+    return found, extra
 
 
 def exact_quantiles(
@@ -109,40 +177,23 @@ def quantile_summary(
     max_bracket_rows: int = MAX_BRACKET_ROWS,
     wanted=None,
 ) -> QuantileSummary:
-    """Exact quantiles plus `extra` aggregate columns over df, in two passes for most data.
+    """Exact quantiles plus `extra` counts over df, in two passes for most data.
 
-    Pass one computes counts, extremes, sketch brackets and the extra aggregates; pass two
-    counts the values below each bracket and picks the order statistics inside it. Only
+    Pass one sketches the columns (see `sketch_columns`, also for what `extra` may hold); pass
+    two counts the values below each bracket and picks the order statistics inside it. Only
     when a bracket could hold more than `max_bracket_rows` values (very large columns) is it
     narrowed first, one more pass per narrowing round.
     """
     columns = list(columns)
     probs = [float(p) for p in probs]
-    extra = list(extra)
-    if not columns:
-        row = df.agg(*[F.expr(e) if isinstance(e, str) else e for e in extra]).first() if extra else None
-        return QuantileSummary({}, {}, list(row) if row is not None else [])
     eps = 1.0 / accuracy
     vals = [f"CAST({present_sql(df, c)} AS DOUBLE)" for c in columns]
     base = df.selectExpr(*[f"{e} AS v{i}" for i, e in enumerate(vals)])
     v = [f"v{i}" for i in range(len(columns))]
 
     inner = sorted({min(1.0, max(0.0, p + s * 3 * eps)) for p in probs if 0.0 < p < 1.0 for s in (-1, 1)})
-    aggs = []
-    fractions = ", ".join(double_sql(f) for f in inner)
-    for i in range(len(columns)):
-        aggs += [f"count({vals[i]})", f"min({vals[i]})", f"max({vals[i]})"]
-        if inner:
-            aggs.append(f"percentile_approx({vals[i]}, array({fractions}), {accuracy})")
-    full = df.agg(*[F.expr(a) for a in aggs], *[F.expr(e) if isinstance(e, str) else e for e in extra]).first()
-    row = full[: len(aggs)]
-    extra_vals = list(full[len(aggs) :])
-    step = 4 if inner else 3
-    stats = []
-    for i in range(len(columns)):
-        n, mn, mx = row[step * i], row[step * i + 1], row[step * i + 2]
-        approx = dict(zip(inner, row[step * i + 3])) if inner and row[step * i + 3] is not None else {}
-        stats.append((n, mn, mx, approx))
+    sketched, extra_vals = sketch_columns(df, vals, [inner] * len(vals), accuracy, extra)
+    stats = [(s.n, s.low, s.high, dict(zip(inner, s.quantiles or ()))) for s in sketched]
 
     out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
     pending: list[tuple[_Target, int]] = []
@@ -181,7 +232,9 @@ def quantile_summary(
     counts = {c: int(stats[i][0] or 0) for i, c in enumerate(columns)}
     mins = {c: stats[i][1] for i, c in enumerate(columns)}
     maxs = {c: stats[i][2] for i, c in enumerate(columns)}
-    return QuantileSummary(out, counts, extra_vals, mins, maxs)
+    means = {c: s.mean for c, s in zip(columns, sketched)}
+    deviations = {c: s.deviation for c, s in zip(columns, sketched)}
+    return QuantileSummary(out, counts, extra_vals, mins, maxs, means, deviations)
 
 
 def _count_brackets(base: DataFrame, v, targets: list[_Target]) -> None:
@@ -228,34 +281,27 @@ def _rebracket_from_sketch(base, v, targets, accuracy, stats) -> None:
     targets = [t for t in targets if t.margin < 0.5]
     if not targets:
         return
-    aggs = []
-    for t in targets:
-        lo_p = min(1.0, max(0.0, t.prob - t.margin))
-        hi_p = min(1.0, max(0.0, t.prob + t.margin))
-        aggs.append(f"percentile_approx({v[t.column]}, array({double_sql(lo_p)}, {double_sql(hi_p)}), {accuracy})")
-    row = base.selectExpr(*aggs).first()
-    for k, t in enumerate(targets):
+    ranks = [(max(0.0, t.prob - t.margin), min(1.0, t.prob + t.margin)) for t in targets]
+    sketched, _ = sketch_columns(base, [v[t.column] for t in targets], ranks, accuracy)
+    for s, t in zip(sketched, targets):
         _, mn, mx, _ = stats[t.column]
-        lo, hi = row[k]
+        lo, hi = s.quantiles
         t.lo = mn if t.prob - t.margin <= 0 else lo
         t.hi = mx if t.prob + t.margin >= 1 else hi
 
 
 def _narrow(base, v, targets, accuracy) -> None:
     """Shrink a proven bracket with a sketch of the values inside it; ranks stay proven."""
-    eps = 1.0 / accuracy
-    aggs = []
+    margin, inside, ranks = 3 / accuracy, [], []
     for t in targets:
         x = v[t.column]
-        inside = f"CASE WHEN {x} >= {double_sql(t.lo)} AND {x} <= {double_sql(t.hi)} THEN {x} END"
-        lo_f = max(0.0, (t.k_lo - t.below) / t.within - 3 * eps)
-        hi_f = min(1.0, (t.k_hi - t.below) / t.within + 3 * eps)
-        aggs.append(f"percentile_approx({inside}, array({double_sql(lo_f)}, {double_sql(hi_f)}), {accuracy})")
-    row = base.selectExpr(*aggs).first()
-    for k, t in enumerate(targets):
-        lo, hi = row[k]
-        if lo is not None and hi is not None and (lo, hi) != (t.lo, t.hi):
-            t.lo, t.hi = lo, hi
+        inside.append(f"CASE WHEN {x} >= {double_sql(t.lo)} AND {x} <= {double_sql(t.hi)} THEN {x} END")
+        first, last = (t.k_lo - t.below) / t.within, (t.k_hi - t.below) / t.within
+        ranks.append((max(0.0, first - margin), min(1.0, last + margin)))
+    sketched, _ = sketch_columns(base, inside, ranks, accuracy)
+    for s, t in zip(sketched, targets):
+        if s.quantiles and tuple(s.quantiles) != (t.lo, t.hi):
+            t.lo, t.hi = s.quantiles
         else:
             t.stuck = True
 

@@ -1,8 +1,8 @@
 """Approximate statistics with stated error bounds, for tables too large for exact passes.
 
-Each is one aggregate with bounded per-task memory: `percentile_approx` (a Greenwald-Khanna
-summary whose rank error is n / accuracy, and whose answers are values of the column) and
-`approx_count_distinct` (HyperLogLog++ with the given relative standard deviation).
+Each is one pass with bounded memory per task: KLL sketches, whose answers are values of the
+column within n / accuracy of the wanted rank, and `approx_count_distinct` (HyperLogLog++ with
+the given relative standard deviation).
 """
 
 from __future__ import annotations
@@ -12,37 +12,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanwright.functions.columns import is_floating, numeric_columns, present, present_sql, text_sql
+from loanwright.functions.columns import is_floating, numeric_columns, present_sql, text_sql
+from loanwright.operators.quantiles import DEFAULT_ACCURACY, sketch_columns
 
-# Rank error 1/10,000 of the count: far inside a 1% rank tolerance.
-ACCURACY = 10_000
+# Rank error 1/1,500 of the count: far inside a 1% rank tolerance.
+ACCURACY = DEFAULT_ACCURACY
 # Relative standard deviation 1%: five deviations stay within 5% of the true count.
 DISTINCT_RSD = 0.01
 
 
+def _values(df: DataFrame, names: Sequence[str]) -> list[str]:
+    return [f"CAST({present_sql(df, c)} AS DOUBLE)" for c in names]
+
+
 def approx_medians(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int = ACCURACY) -> DataFrame:
     """Per numeric column: a value of the column within the stated rank error of the median."""
     names = list(numeric_columns(df) if columns is None else columns)
-    row = df.agg(*[F.percentile_approx(present(df, c).cast("double"), 0.5, accuracy).alias(f"m{i}") for i, c in enumerate(names)])
-    cells = [F.struct(F.lit(c).alias("column"), F.col(f"m{i}").alias("median")) for i, c in enumerate(names)]
-    return row.select(F.inline(F.array(*cells)))
+    found, _ = sketch_columns(df, _values(df, names), [[0.5]] * len(names), accuracy)
+    rows = [(c, s.quantiles[0] if s.n else None) for c, s in zip(names, found)]
+    return df.sparkSession.createDataFrame(rows, "column string, median double")
 
 
 def approx_deciles(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int = ACCURACY, parts: int = 10) -> DataFrame:
     """Per numeric column with a value: q = 0..parts boundaries; the ends are the exact min and max."""
     names = list(numeric_columns(df) if columns is None else columns)
     inner = [q / parts for q in range(1, parts)]
-    aggs = []
-    for i, c in enumerate(names):
-        v = present(df, c).cast("double")
-        aggs += [F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"), F.percentile_approx(v, inner, accuracy).alias(f"q{i}")]
-    row = df.agg(*aggs)
-    cells = []
-    for i, c in enumerate(names):
-        vals = F.concat(F.array(F.col(f"lo{i}")), F.col(f"q{i}"), F.array(F.col(f"hi{i}")))
-        cells.append(F.struct(F.lit(c).alias("column"), vals.alias("vals")))
-    out = row.select(F.explode(F.array(*cells)).alias("c")).select("c.column", F.posexplode("c.vals").alias("q", "value"))
-    return out.where(F.col("value").isNotNull()).select("column", F.col("q").cast("int").alias("q"), "value")
+    found, _ = sketch_columns(df, _values(df, names), [inner] * len(names), accuracy)
+    rows = [(c, q, x) for c, s in zip(names, found) if s.n for q, x in enumerate([s.low, *s.quantiles, s.high])]
+    return df.sparkSession.createDataFrame(rows, "column string, q int, value double")
 
 
 def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = DISTINCT_RSD) -> DataFrame:

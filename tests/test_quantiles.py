@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from loanwright.operators.quantiles import exact_quantiles
+from loanwright.operators.quantiles import exact_quantiles, quantile_summary
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
 
@@ -43,3 +43,13 @@ def test_empty_and_constant_columns(spark):
     df = spark.createDataFrame([(None, 4.0), (None, 4.0)], "e double, k double")
     got = exact_quantiles(df, ["e", "k"], [0.3, 0.5])
     assert got == {"e": [None, None], "k": [4.0, 4.0]}
+
+
+def test_no_task_merges_the_sketches_of_all_columns(spark):
+    """Mean and deviation are merged from parts as well, without loss for large offsets."""
+    values = [1e9 + x for x in range(1000)]
+    df = spark.createDataFrame([(x, -x) for x in values], "a double, b double").repartition(16)
+    found = quantile_summary(df, ["a", "b"], [0.5], extra=["count(1)", "count_if(a > b)"])
+    assert found.extra == [1000, 1000] and found.values == {"a": [1e9 + 499.5], "b": [-1e9 - 499.5]}
+    assert found.means["a"] == pytest.approx(np.mean(values), rel=1e-15)
+    assert found.deviations["b"] == pytest.approx(np.std(values), rel=1e-9)
