@@ -11,14 +11,63 @@ back to the rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanwright.functions.columns import col, double_sql, present, quoted, require_columns
 from loanwright.operators.quantiles import exact_medians
 
 
+@dataclass(frozen=True)
+class GroupShifts:
+    """How far each group's mean of each feature lies from the overall mean, and the fill values."""
+
+    sensitive: str
+    features: list[str]
+    fills: dict[str, float | None]
+    shifts: DataFrame
+
+    def _filled(self, df: DataFrame) -> list[Column]:
+        return [F.coalesce(present(df, f).cast("double"), F.lit(self.fills.get(f)).cast("double")).alias(f) for f in self.features]
+
+    def apply(self, df: DataFrame, alpha: float = 1.0, keep: Sequence[str] = ()) -> DataFrame:
+        """`keep` columns and each feature without alpha times its group's shift.
+
+        A group that the fitted table lacks is not shifted.
+        """
+        base = df.select(*[col(k).alias(k) for k in keep], col(self.sensitive).alias("_group"), *self._filled(df))
+        joined = base.join(self.shifts, F.col("_group").eqNullSafe(F.col("_g")), "left")
+        freed = [(col(f) - F.lit(alpha) * F.coalesce(f"_d_{i}", F.lit(0.0))).alias(f) for i, f in enumerate(self.features)]
+        return joined.select(*[col(k) for k in keep], *freed)
+
+
+def fit_group_shifts(df: DataFrame, sensitive: str, features: Sequence[str], impute: bool = True) -> GroupShifts:
+    """Learn from df what removes the linear dependence of its features on a categorical column.
+
+    Gaps count as the feature's exact median (when impute is set). A missing sensitive value is
+    its own group.
+    """
+    features = list(features)
+    require_columns(df, [sensitive, *features])
+    fitted = GroupShifts(sensitive, features, exact_medians(df, features) if impute else {}, df)
+    base = df.select(col(sensitive).alias("_group"), *fitted._filled(df))
+    groups = base.groupBy("_group").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(f).alias(f"_s_{i}") for i, f in enumerate(features)]
+    )
+    every = Window.partitionBy(F.lit(0))
+    shift = groups.select(
+        F.col("_group").alias("_g"),
+        *[
+            (F.col(f"_s_{i}") / F.col("_n") - F.sum(f"_s_{i}").over(every) / F.sum("_n").over(every)).alias(f"_d_{i}")
+            for i in range(len(features))
+        ],
+    )
+    # One row per group, so Spark knows the size and need not shuffle the table by group.
+    return replace(fitted, shifts=df.sparkSession.createDataFrame(shift.collect(), shift.schema))
+
+
 def remove_correlation(
     df: DataFrame,
     sensitive: str,
@@ -33,32 +82,7 @@ def remove_correlation(
     sensitive column is dropped from the output. A missing sensitive value is its own group.
     """
     require_columns(df, [sensitive, *features, *keep])
-    feats = list(features)
-    filled = {}
-    if impute:
-        med = exact_medians(df, feats)
-        filled = {f: F.coalesce(present(df, f).cast("double"), F.lit(med[f]).cast("double")) for f in feats}
-    else:
-        filled = {f: present(df, f).cast("double") for f in feats}
-    base = df.select(*[col(k).alias(k) for k in keep], col(sensitive).alias("_group"), *[filled[f].alias(f) for f in feats])
-    groups = base.groupBy("_group").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(f).alias(f"_s_{i}") for i, f in enumerate(feats)]
-    )
-    every = Window.partitionBy(F.lit(0))
-    shift = groups.select(
-        F.col("_group").alias("_g"),
-        *[
-            (F.col(f"_s_{i}") / F.col("_n") - F.sum(f"_s_{i}").over(every) / F.sum("_n").over(every)).alias(f"_d_{i}")
-            for i in range(len(feats))
-        ],
-    )
-    # One row per group, so Spark knows the size and need not shuffle the table by group.
-    shift = df.sparkSession.createDataFrame(shift.collect(), shift.schema)
-    joined = base.join(shift, F.col("_group").eqNullSafe(F.col("_g")), "inner")
-    return joined.select(
-        *[col(k) for k in keep],
-        *[(col(f) - F.lit(alpha) * F.col(f"_d_{i}")).alias(f) for i, f in enumerate(feats)],
-    )
+    return fit_group_shifts(df, sensitive, features, impute).apply(df, alpha, keep)
 
 
 def remove_linear_dependence(

@@ -248,3 +248,32 @@ def calibration_by_week(
     return placed.groupBy("model_version", week_start(F.col("scored_at")).alias("week_start"), "bin").agg(
         F.count(F.lit(1)).alias("n"), F.avg("SCORE").alias("mean_score"), F.avg(F.col(label).cast("double")).alias("default_rate")
     )
+
+
+def compare_versions(scores: DataFrame, applicants: DataFrame, key: str = "SK_ID_CURR", label: str = "TARGET") -> DataFrame:
+    """Each pair of model versions on the applicants that both have scored.
+
+    The first delivery of each event counts, if it has a score and a prediction; per applicant
+    and version the latest one. Returns version_a and version_b (in code-point order), n, the
+    mean score of each, flipped_share (applicants whose prediction differs), and over the
+    n_labelled applicants with a label the accuracy of each (null without any). An applicant's
+    versions are gathered in one small list, so the table is not joined with itself.
+    """
+    events = first_arrivals(scores.select("score_id", "ingested_at", "scored_at", "model_version", "SCORE", "PREDICTION", key))
+    whole = events.where("SCORE IS NOT NULL AND NOT isnan(SCORE) AND PREDICTION IS NOT NULL")
+    latest = whole.groupBy(key, "model_version").agg(F.max(F.struct("scored_at", "score_id", "SCORE", "PREDICTION")).alias("e"))
+    scored = F.struct(F.col("model_version").alias("version"), F.col("e.SCORE").alias("score"), F.col("e.PREDICTION").alias("prediction"))
+    versions = latest.groupBy(key).agg(F.collect_list(scored).alias("v")).where("size(v) > 1")
+    people = applicants.select(key, F.col(label).alias("label")).dropDuplicates([key])
+    pairs = versions.join(people, key, "left").selectExpr(
+        "label", "inline(flatten(transform(v, a -> transform(filter(v, b -> a.version < b.version), b -> struct(a, b)))))"
+    )
+    return pairs.groupBy(F.col("a.version").alias("version_a"), F.col("b.version").alias("version_b")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("a.score").alias("mean_score_a"),
+        F.avg("b.score").alias("mean_score_b"),
+        F.expr("avg(if(a.prediction <> b.prediction, 1D, 0D))").alias("flipped_share"),
+        F.count("label").alias("n_labelled"),
+        F.expr("avg(CASE WHEN label IS NOT NULL THEN if(a.prediction = label, 1D, 0D) END)").alias("accuracy_a"),
+        F.expr("avg(CASE WHEN label IS NOT NULL THEN if(b.prediction = label, 1D, 0D) END)").alias("accuracy_b"),
+    )

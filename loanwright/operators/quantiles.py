@@ -24,6 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,10 +52,13 @@ class _Target:
     within: int = 0
     margin: float = 0.0
     stuck: bool = False
+    interpolate: bool = True
 
     @property
     def h(self) -> float:
-        return (self.n - 1) * self.prob
+        if self.interpolate:
+            return (self.n - 1) * self.prob
+        return max(0, math.ceil(Fraction(repr(self.prob)) * self.n) - 1)
 
     @property
     def k_lo(self) -> int:
@@ -158,14 +162,18 @@ def exact_quantiles(
     probs: Sequence[float],
     accuracy: int = DEFAULT_ACCURACY,
     max_bracket_rows: int = MAX_BRACKET_ROWS,
+    interpolate: bool = True,
 ) -> dict[str, list[float | None]]:
-    """Exact, linearly interpolated quantiles of each numeric column's non-null values.
+    """Exact quantiles of each numeric column's non-null values.
+
+    They are interpolated linearly, or else the smallest value with at least the wanted share
+    of all values at or below it.
 
     NaN counts as missing; repeated rows count each time. A column without values gives
     None. Returns {column: [value per prob]} on the driver: the result is two numbers per
     column and probability, whatever the size of the data.
     """
-    return quantile_summary(df, columns, probs, accuracy=accuracy, max_bracket_rows=max_bracket_rows).values
+    return quantile_summary(df, columns, probs, accuracy=accuracy, max_bracket_rows=max_bracket_rows, interpolate=interpolate).values
 
 
 def quantile_summary(
@@ -176,6 +184,7 @@ def quantile_summary(
     accuracy: int = DEFAULT_ACCURACY,
     max_bracket_rows: int = MAX_BRACKET_ROWS,
     wanted=None,
+    interpolate: bool = True,
 ) -> QuantileSummary:
     """Exact quantiles plus `extra` counts over df, in two passes for most data.
 
@@ -213,7 +222,7 @@ def quantile_summary(
             hi_p = min(1.0, max(0.0, p + 3 * eps))
             lo = mn if lo_p <= 0.0 else approx.get(lo_p, mn)
             hi = mx if hi_p >= 1.0 else approx.get(hi_p, mx)
-            pending.append((_Target(i, p, int(n), lo, hi, margin=3 * eps), j))
+            pending.append((_Target(i, p, int(n), lo, hi, margin=3 * eps, interpolate=interpolate), j))
 
     big = [(t, j) for t, j in pending if 2 * t.margin * t.n > max_bracket_rows]
     if big:

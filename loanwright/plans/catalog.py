@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from loanwright.functions.columns import col, is_numeric
 from loanwright.functions.hashing import in_holdout
-from loanwright.operators import clean, drift, impute, metrics, profile, rollup, schema, sketches
+from loanwright.operators import clean, drift, health, impute, metrics, profile, rollup, schema, sketches
+from loanwright.operators.decorrelate import fit_group_shifts
 from loanwright.operators.decorrelate import remove_correlation as decorrelate
-from loanwright.operators.model import train_and_score
+from loanwright.operators.model import feature_columns, train_and_score
 from loanwright.plans import jobs
 from loanwright.plans.stages import StageStore, input_fingerprint, shared_folder
 from loanwright.sources import drops as drop_io
@@ -322,6 +323,22 @@ def landing_ingest(spark: SparkSession, d: str) -> DataFrame:
     return write_table(raw, f"{work_dir(spark, d, 'landing_ingest')}/raw_applications")
 
 
+def _all_drops(spark, d):
+    """Drops of the landing folder and of the partner lenders."""
+    return _landing(spark, d).unionByName(table(spark, d, "partner_drops"))
+
+
+def landing_duplicate_drops(spark: SparkSession, d: str) -> DataFrame:
+    """Drops delivered again under another name, with the records each would load twice."""
+    return drop_io.repeated_drop_records(_all_drops(spark, d))
+
+
+def training_set_refresh(spark: SparkSession, d: str) -> DataFrame:
+    """The training applications with those newly delivered, each applicant once, stored."""
+    store = _store(spark, d, "training_set_refresh")
+    return jobs.refresh_training_set(table(spark, d, "application_train"), _all_drops(spark, d), store, KEY)
+
+
 def load_table(spark: SparkSession, d: str) -> DataFrame:
     """A stage table loaded by path: Parquet as stored, anything else as CSV."""
     return read_table(spark, f"{d}/application_train.parquet")
@@ -532,6 +549,27 @@ def score_drift_by_week(spark: SparkSession, d: str) -> DataFrame:
     return out.select(F.col("period").alias("week_start"), "model_version", "n", "js_divergence", "flag")
 
 
+def feature_drift_by_week(spark: SparkSession, d: str) -> DataFrame:
+    """Per week and attribute: how far the scored applicants differ from the training population."""
+    train, test = table(spark, d, "application_train").dropDuplicates([KEY]), table(spark, d, "application_test")
+    kinds = {f.name: is_numeric(f.dataType) for f in test.schema.fields}
+    shared = [f.name for f in train.schema.fields if f.name != KEY and kinds.get(f.name) == is_numeric(f.dataType)]
+    known = train.select(KEY, *shared).unionByName(test.join(train.select(KEY), KEY, "left_anti").select(KEY, *shared))
+    events = metrics.first_arrivals(table(spark, d, "model_scores").select("score_id", "ingested_at", "scored_at", KEY))
+    scored = events.select(metrics.week_start(F.col("scored_at")).alias("week_start"), KEY).join(known, KEY)
+    return drift.feature_drift(train, scored, "week_start", shared)
+
+
+def model_health_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per model version and week: failed scores, drift and loss of accuracy, with warnings logged."""
+    return health.log_warnings(health.health_report(table(spark, d, "model_scores"), table(spark, d, "application_train")))
+
+
+def model_version_comparison(spark: SparkSession, d: str) -> DataFrame:
+    """Each pair of model versions compared on the applicants that both have scored."""
+    return metrics.compare_versions(table(spark, d, "model_scores"), table(spark, d, "application_train"))
+
+
 def remove_correlation(spark: SparkSession, d: str) -> DataFrame:
     """Six applicant features with their linear dependence on gender removed."""
     return decorrelate(table(spark, d, "application_train"), "CODE_GENDER", AUDITED_FEATURES, 1.0, keep=[KEY, "TARGET"])
@@ -545,6 +583,16 @@ def default_risk_model(spark: SparkSession, d: str) -> DataFrame:
     return scored
 
 
+def mitigated_default_model(spark: SparkSession, d: str) -> DataFrame:
+    """Default-risk scores for held-out applicants from features freed of their dependence on gender."""
+    merged = merged_training(spark, d, reuse=True)
+    hold = in_holdout(col(KEY), 42, "01")
+    train, held_out = merged.where(~hold), merged.where(hold).dropDuplicates([KEY])
+    names = feature_columns(merged, KEY, "TARGET")
+    freed = fit_group_shifts(train, "CODE_GENDER", names)
+    return train_and_score(freed.apply(train, keep=[KEY, "TARGET"]), freed.apply(held_out, keep=[KEY]), KEY, "TARGET", names)
+
+
 def score_test_applicants(spark: SparkSession, d: str) -> DataFrame:
     """Default-risk scores for the applicants to score, from a model fit on all labelled rows."""
     return train_and_score(merged_training(spark, d, reuse=True), test_features(spark, d), KEY, "TARGET")

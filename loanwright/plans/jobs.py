@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from loanwright.functions.columns import log, require_columns
@@ -21,6 +22,7 @@ from loanwright.operators.profile import profile_numeric, profile_strings
 from loanwright.operators.rollup import join_features, rollup_features
 from loanwright.operators.schema import ANOMALY_SCHEMA, infer_schema, validate
 from loanwright.plans.stages import StageStore
+from loanwright.sources.drops import cast_texts, drop_records, repeated_drops, select_drops
 from loanwright.sources.tables import read_table, write_table
 
 KEY = "SK_ID_CURR"
@@ -143,6 +145,37 @@ def feature_audit_job(
     return audit(scored, "CODE_GENDER", "TARGET", "PREDICTION", threshold, min_group_size)
 
 
+def refresh_training_set(
+    base: DataFrame, drops: DataFrame, store: StageStore, key: str = KEY, label: str = "TARGET", stage: str = "training_set"
+) -> DataFrame:
+    """Add newly delivered labelled applications to a training table, each applicant once.
+
+    drops: path, modification_time and content of all deliveries. Files delivered before under
+    another name are skipped. An applicant of the base table keeps the row there; any other one
+    takes the last record of the latest file (equal times: greatest path). Columns are matched
+    by name; those the base lacks are ignored, and a value that does not fit its column's type
+    is null. A record whose key is no whole number or whose label is not 0 or 1 is set aside.
+
+    Stores the records as delivered, those set aside (with path and line), and the training
+    table, which is returned.
+    """
+    fresh = drops.join(repeated_drops(drops).select("path"), "path", "left_anti")
+    texts, _ = drop_records(select_drops(fresh), line_no="_line")
+    for name in {key, label} - set(texts.columns):
+        texts = texts.withColumn(name, F.lit(None).cast("string"))
+    texts = store.write(texts, "delivered_records")
+    fit = {f.name: c for f, c in zip(base.schema.fields, cast_texts(texts, base.schema))}
+    good = fit[key].isNotNull() & F.coalesce(fit[label].isin(0, 1), F.lit(False))
+    store.write(texts.where(~good), "quarantined_records")
+
+    record = F.struct(*fit.values()).alias("record")
+    times = fresh.select("path", "modification_time")
+    dated = texts.where(good).select("path", "_line", record).join(times, "path")
+    latest = dated.groupBy(F.col("record")[key].alias("_key")).agg(F.max(F.struct("modification_time", "path", "_line", "record")).alias("last"))
+    added = latest.select("last.record.*").join(base.select(key), key, "left_anti").select(*base.columns)
+    return store.write(base.dropDuplicates([key]).unionByName(added), stage, key)
+
+
 def schema_check_job(
     spark: SparkSession,
     train: DataFrame,

@@ -19,9 +19,10 @@ from collections.abc import Sequence
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanwright.sources import unpack
-from loanwright.sources.unpack import header_reader, line_reader, member_lister
+from loanwright.sources.unpack import header_reader, line_reader, member_lister, record_counter
 
 # The unpack helpers travel to the Python workers by value, so executors need only the
 # standard library and pyarrow, not this package.
@@ -79,16 +80,17 @@ def null_token(c: Column) -> Column:
     return F.when(c.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
-def drop_records(drops: DataFrame, member: str = WANTED_MEMBER) -> tuple[DataFrame, list[str]]:
+def drop_records(drops: DataFrame, member: str = WANTED_MEMBER, line_no: str | None = None) -> tuple[DataFrame, list[str]]:
     """Every data record of the drops as text: path, then one string column per header name.
 
     Columns are aligned by header name across files (first-seen order); a short record gets
-    NULL for the fields it lacks, and null tokens are NULL.
+    NULL for the fields it lacks, and null tokens are NULL. With `line_no`, a column of that
+    name after the path tells a record's place in its file.
     """
     layouts = drop_layouts(drops, member)
     spark = drops.sparkSession
     if not layouts:
-        return spark.createDataFrame([], "path string"), []
+        return spark.createDataFrame([], "path string" + (f", {line_no} bigint" if line_no else "")), []
     names: list[str] = []
     for _, cols in layouts:
         names += [c for c in cols if c not in names]
@@ -99,7 +101,7 @@ def drop_records(drops: DataFrame, member: str = WANTED_MEMBER) -> tuple[DataFra
     lines = drops.mapInArrow(line_reader(member, index), "path string, line_no long, layout int, line string").hint("rebalance")
     schema = ", ".join(f"f{i} string" for i in range(width))
     parsed = lines.select("path", "line_no", "layout", F.from_csv("line", schema, CSV_OPTIONS).alias("r"))
-    out = [F.col("path")]
+    out = [F.col("path"), *([F.col("line_no").alias(line_no)] if line_no else [])]
     for name in names:
         expr = None
         for li, (_, cols) in enumerate(layouts):
@@ -173,16 +175,20 @@ def read_drops_as(drops: DataFrame, schema: str = APPLICATION_DROP_SCHEMA, membe
     Types need no look at other files, so each batch of a stream can be typed on its own.
     """
     spark = drops.sparkSession
-    target = spark.createDataFrame([], schema).schema
-    records, names = drop_records(select_drops(drops), member)
+    records, _ = drop_records(select_drops(drops), member)
+    return records.select(*cast_texts(records, spark.createDataFrame([], schema).schema))
+
+
+def cast_texts(records: DataFrame, schema: StructType) -> list[Column]:
+    """The columns of a schema from text columns; what is absent or does not fit is NULL."""
     out = []
-    for f in target.fields:
+    for f in schema.fields:
         c = F.col(f"`{f.name}`") if f.name in records.columns else F.lit(None).cast("string")
         kind = f.dataType.simpleString()
         if kind != "string":
             c = F.when(c.rlike(INT_PATTERN if kind in ("int", "bigint") else DECIMAL_PATTERN), c.try_cast(f.dataType))
         out.append(c.alias(f.name))
-    return records.select(*out)
+    return out
 
 
 def drop_column_types(drops: DataFrame, member: str = WANTED_MEMBER) -> DataFrame:
@@ -197,3 +203,27 @@ def drop_column_types(drops: DataFrame, member: str = WANTED_MEMBER) -> DataFram
 def archive_members(drops: DataFrame, member: str = WANTED_MEMBER) -> DataFrame:
     """One row per member of every zip drop: path, member, uncompressed size, wanted."""
     return select_drops(drops, ["zip"]).mapInArrow(member_lister(member), "path string, member string, size long, wanted boolean")
+
+
+def repeated_drops(drops: DataFrame) -> DataFrame:
+    """Drops whose content was delivered before: path, modification_time and original_path.
+
+    Drops are the same if their bytes are, whatever their names. The original is the earliest
+    one, or the one with the smallest path among several of that time. Only digests and names
+    are shuffled, never contents.
+    """
+    known = drops.select("path", "modification_time", F.sha2("content", 256).alias("digest"))
+    first = known.groupBy("digest").agg(F.min(F.struct("modification_time", "path")).alias("first"), F.count(F.lit(1)).alias("n"))
+    repeated = known.join(first.where("n > 1"), "digest").where("path <> first.path")
+    return repeated.select("path", "modification_time", F.col("first.path").alias("original_path"))
+
+
+def repeated_drop_records(drops: DataFrame, member: str = WANTED_MEMBER) -> DataFrame:
+    """Each repeated drop with the number of records that it would load again.
+
+    An archive without the wanted member holds none. Only repeated drops are unpacked.
+    """
+    repeated = repeated_drops(drops)
+    contents = drops.select("path", "content").join(repeated.select("path"), "path", "left_semi")
+    counted = contents.mapInArrow(record_counter(member), "path string, records bigint")
+    return repeated.join(counted, "path").select("path", "modification_time", "original_path", "records")

@@ -87,6 +87,19 @@ def line_reader(member: str, layouts: dict[str, int]):
     return run
 
 
+def record_counter(member: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            counts = []
+            for path, content in zip(b.column("path").to_pylist(), b.column("content").to_pylist()):
+                lines = open_text(path, content, member)
+                next(lines, None)
+                counts.append(sum(line != "" for line in lines))
+            yield pa.RecordBatch.from_arrays([b.column("path"), pa.array(counts, pa.int64())], ["path", "records"])
+
+    return run
+
+
 def member_lister(member: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
