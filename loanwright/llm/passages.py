@@ -2,8 +2,9 @@
 
 A passage is any string of `length` bytes. Texts are cut into segments so that all places of
 one passage carry the same anchor: the lowest hash among the passage's short grams. Segments
-with an anchor seen only once hold nothing repeated. The others meet by anchor, and a suffix
-array over each block of segments shows which passages occur earlier.
+with an anchor seen only once hold nothing repeated. Of equal segments, known by their hashes,
+all but the first go whole. Only segments that differ but share an anchor are read again: they
+meet by anchor, and a suffix array over each block of them shows which passages occur earlier.
 """
 
 from __future__ import annotations
@@ -24,20 +25,21 @@ GRAM = 32
 CHUNK = 1 << 20
 BLOCK_BYTES = 1 << 18
 ROWS = 50_000
-# An anchor with more different segments than this is split by passage, so no group grows large.
+# An anchor with more different segments than this is split by a second anchor, with another hash.
 LARGE_GROUP = 1000
+SECOND_SEED = 0x5851F42D4C957F2D
 
 
-def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchors(data: bytes, length: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring passages with one anchor: first and last passage, anchor, weight.
 
     The weight is 2 where the anchor's gram occurs more than once in the run, else 1.
     """
-    found = [_anchors(data[at : at + CHUNK], length, at) for at in range(0, max(1, len(data) - length + 1), CHUNK - length + 1)]
+    found = [_anchors(data[at : at + CHUNK], length, at, seed) for at in range(0, max(1, len(data) - length + 1), CHUNK - length + 1)]
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def _anchors(data: bytes, length: int, offset: int) -> tuple[np.ndarray, ...]:
+def _anchors(data: bytes, length: int, offset: int, seed: int) -> tuple[np.ndarray, ...]:
     if len(data) < length:
         return tuple(np.zeros(0, np.int64) for _ in range(4))
     grams = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
@@ -45,6 +47,7 @@ def _anchors(data: bytes, length: int, offset: int) -> tuple[np.ndarray, ...]:
     while width < GRAM:
         grams = grams[:-width] * np.uint64(factor) + grams[width:]
         factor, width = factor * factor % (1 << 64) | 1, 2 * width
+    grams ^= np.uint64(seed)
     grams = (grams ^ (grams >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     grams = (grams ^ (grams >> np.uint64(32))) & np.uint64(~(CHUNK - 1) & (1 << 64) - 1) | np.arange(len(grams), dtype=np.uint64)
     lowest, width, wanted = grams, 1, length - GRAM + 1
@@ -71,7 +74,8 @@ def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
 
 
 def _find_anchors(docs: DataFrame, length: int) -> DataFrame:
-    names = ["anchor", "doc_id", "text_hash", "first", "last", "weight"]
+    """Every segment: anchor, doc_id, first and last passage, weight and a hash of its bytes."""
+    names = ["anchor", "doc_id", "first", "last", "weight", "digest"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,10 +83,9 @@ def _find_anchors(docs: DataFrame, length: int) -> DataFrame:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 data = (text.as_py() or "").encode()
                 first, last, anchor, weight = anchors(data, length)
-                _, kind, runs = np.unique(anchor, return_inverse=True, return_counts=True)
-                weight = np.maximum(weight, np.minimum(runs, 2)[kind])
-                ids = (np.full(len(first), i) for i in (doc_id, xxhash.xxh64_intdigest(data) - (1 << 63)))
-                held.append((anchor, *ids, first, last, weight))
+                bounds = zip(first.tolist(), (last + length).tolist())
+                digest = np.fromiter((xxhash.xxh3_64_intdigest(data[i:j]) for i, j in bounds), np.uint64, len(first))
+                held.append((anchor, np.full(len(first), doc_id), first, last, weight, digest.view(np.int64)))
                 size += len(first)
                 if size >= ROWS:
                     yield pa.record_batch([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*held)], names=names)
@@ -90,8 +93,8 @@ def _find_anchors(docs: DataFrame, length: int) -> DataFrame:
             if held:
                 yield pa.record_batch([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*held)], names=names)
 
-    rows = docs.mapInArrow(run, "anchor bigint, doc_id bigint, text_hash bigint, first bigint, last bigint, weight bigint")
-    return rows.selectExpr("anchor", "doc_id", "text_hash", "CAST(first AS int)", "CAST(last AS int)", "CAST(weight AS tinyint)")
+    rows = docs.mapInArrow(run, "anchor bigint, doc_id bigint, first bigint, last bigint, weight bigint, digest bigint")
+    return rows.selectExpr("anchor", "doc_id", "CAST(first AS int)", "CAST(last AS int)", "CAST(weight AS tinyint)", "digest")
 
 
 SEGMENT = pa.schema([
@@ -101,26 +104,33 @@ SEGMENT = pa.schema([
 SEGMENT_DDL = "anchor bigint, doc_id bigint, first bigint, digest binary, twice boolean, body binary"
 
 
-def _cut_segments(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """Bytes of the listed segments of each document."""
+def _cut_segments(docs: DataFrame, segments: DataFrame, length: int, again: bool = False) -> DataFrame:
+    """Bytes of the listed segments; with `again`, cut further by a second anchor."""
 
     def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
         for doc_id, text, of_doc in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("runs")):
             data = text.as_py().encode()
             for run in of_doc.as_py():
                 body = data[run["first"] : run["last"] + length]
-                digest = hashlib.blake2b(body, digest_size=16).digest()
-                yield run["anchor"], doc_id, run["first"], digest, run["weight"] > 1, body
+                parts = [(0, len(body) - length, 0, run["weight"])]
+                if again:
+                    parts = zip(*(c.tolist() for c in anchors(body, length, SECOND_SEED)))
+                for first, last, second, weight in parts:
+                    part = body[first : last + length]
+                    digest = hashlib.blake2b(part, digest_size=16).digest()
+                    # Anchors have 44 bits, so a shift keeps most of the first one beside the second.
+                    yield run["anchor"] ^ second << 19, doc_id, run["first"] + first, digest, weight > 1, part
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _batches(cut(batch), SEGMENT)
 
+    runs = segments.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last", "weight")).alias("runs"))
     return docs.join(runs, "doc_id").select("doc_id", "text", "runs").mapInArrow(run, SEGMENT_DDL)
 
 
 def _split_large(segments: DataFrame, length: int) -> DataFrame:
-    """One row per passage, grouped by content, for anchors with very many different segments."""
+    """One row per passage, grouped by content, for segments that two anchors do not tell apart."""
 
     def split(batch: pa.RecordBatch) -> Iterator[tuple]:
         for _, doc_id, first, _, _, body in zip(*(c.to_pylist() for c in batch.columns)):
@@ -201,20 +211,38 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     sums = stored(whole.selectExpr("doc_id", "md5(text) AS sum", "octet_length(text) AS size").where(f"size >= {length}"), "text-sums")
     originals = sums.groupBy("sum").agg(F.min("doc_id").alias("first_id"))
     copies = sums.join(originals, "sum").where("doc_id <> first_id").selectExpr("doc_id", "0L AS start", "CAST(size AS bigint) AS stop")
+    copies = stored(copies, "text-copies")
+
+    found = stored(_find_anchors(whole.join(copies.select("doc_id"), "doc_id", "left_anti"), length), "anchors")
+    low, high, most = F.min("digest").alias("low"), F.max("digest").alias("high"), F.max("weight").alias("most")
+    shared = found.groupBy("anchor").agg(low, high, most, F.count(F.lit(1)).alias("n")).where("n > 1 OR most > 1")
+    wanted = stored(found.join(shared.selectExpr("anchor", "low <> high OR most > 1 AS mixed"), "anchor"), "shared-anchors")
+    place = F.min(F.struct("doc_id", "first", "last", "weight")).alias("at")
+    kinds = stored(wanted.groupBy("anchor", "digest", "mixed").agg(place, F.count(F.lit(1)).alias("n")), "different-segments")
+    others = wanted.join(kinds.where("n > 1").select("anchor", "digest", "at"), ["anchor", "digest"])
+    repeats = others.where("at.doc_id <> doc_id OR at.first <> first").selectExpr(
+        "doc_id", "CAST(first AS bigint) AS start", f"CAST(last + {length} AS bigint) AS stop"
+    )
+
+    segments = kinds.where("mixed").select("anchor", "at.*")
+    large = stored(segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(f"n > {LARGE_GROUP}").select("anchor"), "large-anchors")
+    few = _cut_segments(whole, segments.join(large, "anchor", "left_anti"), length)
+    spans = copies.unionByName(repeats).unionByName(_compare(few, length))
+    return spans if large.isEmpty() else spans.unionByName(_repeats_in_large(whole, segments.join(large, "anchor"), length))
 
-    found = stored(_find_anchors(whole, length), "anchors")
-    shared = found.groupBy("anchor").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"), F.max("weight").alias("most"))
-    wanted = found.drop("text_hash").join(shared.where("a <> b OR most > 1").select("anchor"), "anchor")
-    runs = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last", "weight")).alias("runs"))
-    segments = stored(_cut_segments(whole, runs.join(copies.select("doc_id"), "doc_id", "left_anti"), length), "segments")
 
-    different, repeats = _first_of_each(segments)
-    different = stored(different, "different-segments")
+def _repeats_in_large(docs: DataFrame, segments: DataFrame, length: int) -> DataFrame:
+    """Repeated bytes among segments whose anchor is very common, split by a second anchor.
+
+    Texts with hardly any variety, such as long runs of one character, may share that as well;
+    what is left of them is compared passage by passage.
+    """
+    different, repeats = _first_of_each(stored(_cut_segments(docs, segments, length, again=True), "split-segments"))
+    different = stored(different, "split-different")
     large = different.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(f"n > {LARGE_GROUP}").select("anchor")
-    few = different.join(large, "anchor", "left_anti")
-    many = stored(_split_large(different.join(large, "anchor"), length), "large-groups")
-    _, passage_repeats = _first_of_each(many)
-    return copies.unionByName(repeats).unionByName(passage_repeats).unionByName(_compare(few, length))
+    spans = repeats.unionByName(_compare(different.join(large, "anchor", "left_anti"), length))
+    _, passage_repeats = _first_of_each(stored(_split_large(different.join(large, "anchor"), length), "passages"))
+    return spans.unionByName(passage_repeats)
 
 
 def _first_of_each(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
