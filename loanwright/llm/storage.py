@@ -16,5 +16,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     each reader takes only the columns that it needs.
     """
     path = f"{shared_folder(df.sparkSession)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
