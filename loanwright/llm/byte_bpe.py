@@ -11,14 +11,17 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanwright.llm.batches import text_slices
-from loanwright.llm.pretokens import PieceCache, byte_pieces, pretokens
+from loanwright.llm.batches import arrow_slices
+from loanwright.llm.pretokens import PieceTable, byte_pieces, needs_pattern, pretokens
 
 WORDS_AT_ONCE = 50_000
+# Rows of ids decoded at once.
+ROWS_AT_ONCE = 1000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -55,8 +58,8 @@ class Merges:
         return {rank: found[starts[i] : starts[i + 1]] for i, rank in enumerate(kinds.tolist())}
 
 
-def replay_merges(words: list[bytes], merges: Merges) -> list[tuple[int, ...]]:
-    """Token ids of every word, merging all words together in rank order.
+def replay_merges(words: list[bytes], merges: Merges) -> list[bytes]:
+    """Token ids of every word (32-bit, little-endian), merging all words together in rank order.
 
     An index from each mergeable pair to its positions gives the places of the next merge
     directly; a merge then touches only the pairs on both sides of it. Words lie in one
@@ -86,49 +89,80 @@ def replay_merges(words: list[bytes], merges: Merges) -> list[tuple[int, ...]]:
                     places[made].append(first)
     left = np.array(symbols)
     left = left[left != -2]
-    cuts, ids = np.flatnonzero(left == -1).tolist(), left.tolist()
-    return [tuple(ids[a + 1 : b]) for a, b in zip(cuts, cuts[1:])]
+    cuts, ids = (4 * np.flatnonzero(left == -1)).tolist(), left.astype("<i4").tobytes()
+    return [ids[a + 4 : b] for a, b in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> PieceCache:
+def _encoder(path: str) -> PieceTable:
     merges = Merges(read_ranks(path))
-    words = PieceCache(lambda new: replay_merges([w.encode() for w in new], merges))
 
-    def solve(pieces: list[str]) -> Iterator[tuple[int, ...]]:
+    def solve(pieces: list[str]) -> Iterator[bytes]:
         for at in range(0, len(pieces), WORDS_AT_ONCE):
             split = [pretokens(p) for p in pieces[at : at + WORDS_AT_ONCE]]
-            ids = words.learn(split)
-            yield from (tuple(chain.from_iterable(map(ids.__getitem__, s))) for s in split)
+            words = list(set(chain.from_iterable(split)))
+            ids = dict(zip(words, replay_merges([w.encode() for w in words], merges)))
+            yield from (b"".join(map(ids.__getitem__, s)) for s in split)
 
-    return PieceCache(solve)
+    return PieceTable(solve)
 
 
 @lru_cache(maxsize=1)
-def _token_bytes(path: str) -> dict[int, bytes]:
-    return {rank: token for token, rank in read_ranks(path).items()}
+def _token_bytes(path: str) -> pa.Array:
+    """The bytes of every token id; null for an id that does not exist."""
+    tokens = {rank: token for token, rank in read_ranks(path).items()}
+    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.binary())
 
 
-def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Lists of pieces that are encoded separately, and the place of each text's list.
+
+    Texts with single spaces only are cut before each space by Arrow, with NUL as a mark; the
+    others go through `byte_pieces`.
+    """
+    hard = np.array(["\0" in t or needs_pattern(t) for t in texts.to_pylist()], bool)
+    marked = pc.replace_substring(texts.filter(pa.array(~hard)), " ", "\0 ")
+    others = pa.array([byte_pieces(t) for t in texts.filter(pa.array(hard)).to_pylist()], pa.list_(pa.string()))
+    lists = pa.concat_arrays([pc.split_pattern(marked, "\0").cast(others.type), others])
+    return lists, np.argsort(np.concatenate((np.flatnonzero(~hard), np.flatnonzero(hard))))
+
+
+def encode(docs: DataFrame, ranks_file: str, decoded: bool = False) -> DataFrame:
     """Token ids of every whole text, without special tokens.
 
     docs: doc_id, text; other columns are ignored. ranks_file: a .tiktoken file that Spark can
     read; it is sent to every executor. Returns doc_id and `ids` (array<int>), empty for null
     and empty texts. Each task replays the merges over the distinct words of its own texts.
+    With `decoded`, the ids are also decoded on the spot, as `decode` does.
     """
     name = _ship(docs, ranks_file)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = _encoder(SparkFiles.get(name))
-        for rows, texts in text_slices(batches):
-            split = [byte_pieces(t) for t in texts]
-            known = cache.learn(split)
-            ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, s)), np.int32) for s in split]
-            ends = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
-            column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-            yield pa.record_batch([rows.column("doc_id"), column], names=["doc_id", "ids"])
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids array<int>")
+        for rows, texts in arrow_slices(batches):
+            pieces, place = _split(texts)
+            found = cache.look_up(pieces.flatten())
+            ids = pc.binary_join(pa.ListArray.from_arrays(_offsets(pc.list_value_length(pieces)), found), b"").take(pa.array(place))
+            values = np.frombuffer(b"".join(ids.to_pylist()), "<i4")
+            column = pa.ListArray.from_arrays(_offsets(pc.divide(pc.binary_length(ids), 4)), pa.array(values))
+            found = pa.record_batch([rows.column("doc_id"), column], names=["doc_id", "ids"])
+            yield from _with_bytes(found, _token_bytes(SparkFiles.get(name))) if decoded else [found]
+
+    schema = "doc_id bigint, ids array<int>" + (", decoded binary" if decoded else "")
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
+
+
+def _with_bytes(batch: pa.RecordBatch, tokens: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Rows of doc_id and ids with the bytes that the ids stand for, some rows at a time."""
+    for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+        rows = batch.slice(at, ROWS_AT_ONCE)
+        ids = rows.column("ids")
+        found = tokens.take(ids.flatten())
+        if found.null_count:
+            raise ValueError("an id is not in the vocabulary")
+        whole = pc.binary_join(pa.ListArray.from_arrays(_offsets(pc.fill_null(pc.list_value_length(ids), 0)), found), b"")
+        whole = pc.if_else(ids.is_valid(), whole, None)
+        yield pa.record_batch([rows.column("doc_id"), ids, whole], names=["doc_id", "ids", "decoded"])
 
 
 def decode(tokens: DataFrame, ranks_file: str) -> DataFrame:
@@ -139,20 +173,17 @@ def decode(tokens: DataFrame, ranks_file: str) -> DataFrame:
     name = _ship(tokens, ranks_file)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text = _token_bytes(SparkFiles.get(name))
+        known = _token_bytes(SparkFiles.get(name))
         for batch in batches:
-            whole = [None if i is None else b"".join(map(text.__getitem__, i)) for i in _lists(batch.column("ids"))]
-            yield pa.record_batch(
-                [batch.column("doc_id"), batch.column("ids"), pa.array(whole, pa.binary())], names=["doc_id", "ids", "decoded"]
-            )
+            yield from _with_bytes(batch, known)
 
     rows = tokens.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
     return rows.mapInArrow(run, "doc_id bigint, ids array<int>, decoded binary")
 
 
-def _lists(column: pa.Array) -> Iterator[list[int] | None]:
-    for value in column:
-        yield None if not value.is_valid else value.values.to_numpy(zero_copy_only=False).tolist()
+def _offsets(lengths: pa.Array) -> pa.Array:
+    """Where each list starts, and where the last one ends."""
+    return pa.array(np.concatenate(([0], np.cumsum(lengths.to_numpy(zero_copy_only=False)))), pa.int32())
 
 
 def _ship(df: DataFrame, path: str) -> str:

@@ -53,7 +53,7 @@ def drop_repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFr
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document as byte-level BPE ids and decode them: counts and digests."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    tokens = byte_bpe.decode(byte_bpe.encode(table(spark, tables_dir, "documents"), ranks), ranks)
+    tokens = byte_bpe.encode(table(spark, tables_dir, "documents"), ranks, decoded=True)
     return tokens.selectExpr(
         "doc_id",
         "CAST(size(ids) AS bigint) AS n_tokens",
