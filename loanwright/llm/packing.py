@@ -10,23 +10,24 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanwright.llm.batches import text_slices
-from loanwright.llm.pretokens import PieceCache
+from loanwright.llm.batches import arrow_slices
+from loanwright.llm.pretokens import PieceTable
 from loanwright.llm.storage import stored
 
 PIECES_AT_ONCE = 20_000
+# A punctuation mark at the end of a word is a token of its own, so the word is looked up without it.
+WORD_END = r"([A-Za-z0-9\x{DF}-\x{F6}\x{F8}-\x{24F}])([.,;:!?])(\s|$)"
 DOCS_PER_BUCKET = 4096
 ROUNDS_PER_BLOCK = 8
-# `str.split` takes these for white space; tokenizers do not.
-SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> PieceCache:
+def _tokenizer(path: str) -> PieceTable:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -37,7 +38,7 @@ def _tokenizer(path: str) -> PieceCache:
             for found in tokenizer.encode_batch_fast(pieces[at : at + PIECES_AT_ONCE], add_special_tokens=False):
                 yield np.array(found.ids, "<u4").tobytes()
 
-    return PieceCache(solve)
+    return PieceTable(solve)
 
 
 def tokenize(docs: DataFrame, vocabulary_file: str, end_id: int) -> DataFrame:
@@ -52,13 +53,13 @@ def tokenize(docs: DataFrame, vocabulary_file: str, end_id: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = _tokenizer(SparkFiles.get(name))
-        for rows, texts in text_slices(batches):
-            split = [[t] if SEPARATORS.search(t) else t.split() for t in texts]
-            known = cache.learn(split)
-            ids = [b"".join(map(known.__getitem__, s)) + end for s in split]
-            sizes = pa.array([len(i) // 4 for i in ids], pa.int64())
+        for rows, texts in arrow_slices(batches):
+            words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, WORD_END, r"\1 \2\3"))
+            ids = pc.binary_join(pa.ListArray.from_arrays(words.offsets, cache.look_up(words.values)), b"")
+            ids = pc.binary_join_element_wise(ids, end, b"")
+            sizes = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
             yield pa.record_batch(
-                [rows.column("doc_id"), rows.column("source"), sizes, pa.array(ids, pa.binary())],
+                [rows.column("doc_id"), rows.column("source"), sizes, ids],
                 names=["doc_id", "source", "n_tokens", "ids"],
             )
 
