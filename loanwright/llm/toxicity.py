@@ -136,11 +136,15 @@ def fit(
 def fit_on(docs: DataFrame, labels: DataFrame, max_rows_per_class: int = 2000) -> ToxicityModel:
     """Fit on up to max_rows_per_class labelled documents of each class, in hashed order.
 
-    docs: doc_id, text. labels: doc_id, toxic (0 or 1; null and other values are left out).
+    docs: doc_id, text. labels: doc_id, toxic (0 or 1; null and other values are left out). The
+    documents are chosen from the labels alone, so only their texts leave the table.
     """
-    rows = docs.select("doc_id", "text").join(labels.where("toxic IN (0, 1)").select("doc_id", "toxic"), "doc_id")
     order = F.xxhash64("doc_id"), F.col("doc_id")
-    sample = [r for c in (0, 1) for r in rows.where(f"toxic = {c}").orderBy(*order).limit(max_rows_per_class).collect()]
+    known = labels.select("doc_id", "toxic")
+    chosen = [known.where(f"toxic = {c}").orderBy(*order).limit(max_rows_per_class) for c in (0, 1)]
+    # At most max_rows_per_class ids of each class, so they fit a broadcast.
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+    sample = sorted(rows.collect(), key=lambda r: (r["toxic"], r["doc_id"]))
     return fit([r["text"] or "" for r in sample], [r["toxic"] for r in sample])
 
 
