@@ -80,7 +80,10 @@ def _near_copies(docs: DataFrame, candidates: DataFrame, min_words: int) -> Data
         "i -> struct(i AS before, n - cut - i AS after, xxhash64(head[i], tail[n - cut - i]) AS variant))))"
     )
     variants = stored(chained.selectExpr("at", "line_hash", f"inline({variants})"), "line-variants")
-    earliest = variants.groupBy("variant").agg(F.min(F.struct("at", "line_hash")).alias("first"))
+    # Most variants belong to one line only; the few others decide, so their table is stored by itself.
+    hashes = F.min("line_hash").alias("a"), F.max("line_hash").alias("b")
+    earliest = variants.groupBy("variant").agg(F.min(F.struct("at", "line_hash")).alias("first"), *hashes)
+    earliest = stored(earliest.where("a <> b").select("variant", "first"), "shared-variants")
     pairs = variants.join(earliest, "variant").where("first.at < at AND first.line_hash <> line_hash")
     pairs = pairs.groupBy("line_hash").agg(F.min(F.struct("first", "before", "after")).alias("hit"))
     pairs = pairs.selectExpr("line_hash", "hit.first.line_hash AS first_hash", "hit.before", "hit.after")
