@@ -59,6 +59,7 @@ def test_encode_equals_library_and_decodes_back(docs, texts, folder):
     library = tiktoken.Encoding("own", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
     rows = byte_bpe.decode(byte_bpe.encode(docs, path), path).collect()
     assert len(rows) == len(texts)
+    assert sorted(byte_bpe.encode(docs, path, decoded=True).collect()) == sorted(rows)
     for r in rows:
         assert r.ids == library.encode_ordinary(texts[r.doc_id] or "")
         assert bytes(r.decoded) == (texts[r.doc_id] or "").encode()
@@ -334,3 +335,12 @@ def test_held_out_toxicity(spark, data_root):
     scores = toxicity.score(docs, toxicity.fit_on(docs, labels.where(~held_out))).join(labels.where(held_out), "doc_id").collect()
     toxic, clean = [r.score for r in scores if r.toxic == 1], [r.score for r in scores if r.toxic == 0]
     assert np.mean([t > c for t in toxic for c in clean]) > 0.95
+
+
+def test_packed_ids_equal_library_for_marks_at_word_ends(spark, folder):
+    path = os.path.join(folder, "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    texts = ["word, next. end!", "word., it's, its'. a_, É. ÿ; ǅ: x\u0301, 3. ½. ×, ,", "a,b a,", "end.\x1c end.\u00a0x", "\0 a.\0"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    for r in packing.tokenize(docs, path, end_id=1).collect():
+        assert np.frombuffer(r.ids, "<u4").tolist() == [*library.encode(texts[r.doc_id], add_special_tokens=False).ids, 1]
