@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from loanwright.plans.stages import shared_folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write df as Parquet under spark.checkpoint.dir and return a reader of those files.
 
     What follows reads the files, so a lost executor never repeats the work before them, and
-    each reader takes only the columns that it needs.
+    each reader takes only the columns that it needs. Large tables of hashes are worth the time
+    that "zstd" takes.
     """
     path = f"{shared_folder(df.sparkSession)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
