@@ -13,10 +13,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanwright.functions.columns import col, is_numeric
 from loanwright.functions.hashing import in_holdout
-from loanwright.operators import clean, drift, health, impute, metrics, profile, rollup, schema, sketches
+from loanwright.operators import clean, drift, health, impute, metrics, profile, rollup, schema, sketches, slices, thresholds
+from loanwright.operators.arrears import arrears_features as arrears
 from loanwright.operators.decorrelate import fit_group_shifts
 from loanwright.operators.decorrelate import remove_correlation as decorrelate
 from loanwright.operators.model import feature_columns, train_and_score
@@ -103,6 +105,11 @@ def late_payment_features(spark: SparkSession, d: str) -> DataFrame:
     return rollup.late_payment_features(table(spark, d, "installments_payments"))
 
 
+def arrears_features(spark: SparkSession, d: str) -> DataFrame:
+    """Per applicant: what was overdue on the application day, partial payments added up."""
+    return arrears(table(spark, d, "installments_payments"))
+
+
 def status_count_features(spark: SparkSession, d: str) -> DataFrame:
     """Per applicant: earlier applications counted by contract status."""
     return rollup.category_counts(table(spark, d, "prev_applications"), KEY, "NAME_CONTRACT_STATUS", CONTRACT_STATUSES, "PREV_APP")
@@ -339,6 +346,18 @@ def training_set_refresh(spark: SparkSession, d: str) -> DataFrame:
     return jobs.refresh_training_set(table(spark, d, "application_train"), _all_drops(spark, d), store, KEY)
 
 
+# What a delivered application says about its applicant.
+RECORD_SCHEMA = """SK_ID_CURR bigint, TARGET int, NAME_CONTRACT_TYPE string, CODE_GENDER string, AMT_INCOME_TOTAL double,
+AMT_CREDIT double, AMT_ANNUITY double, NAME_INCOME_TYPE string, DAYS_BIRTH bigint, DAYS_EMPLOYED bigint, OCCUPATION_TYPE string,
+ORGANIZATION_TYPE string, EXT_SOURCE_2 double, EXT_SOURCE_3 double, LEGACY_SCORE double"""
+
+
+def applicant_record_history(spark: SparkSession, d: str) -> DataFrame:
+    """Every version of each delivered application with its time, to rebuild the data of any past day."""
+    store = _store(spark, d, "applicant_record_history", ["landing_files", "partner_drops"])
+    return jobs.record_history(_all_drops(spark, d), StructType.fromDDL(RECORD_SCHEMA), store, KEY)
+
+
 def load_table(spark: SparkSession, d: str) -> DataFrame:
     """A stage table loaded by path: Parquet as stored, anything else as CSV."""
     return read_table(spark, f"{d}/application_train.parquet")
@@ -570,6 +589,32 @@ def model_version_comparison(spark: SparkSession, d: str) -> DataFrame:
     return metrics.compare_versions(table(spark, d, "model_scores"), table(spark, d, "application_train"))
 
 
+def fair_thresholds(spark: SparkSession, d: str) -> DataFrame:
+    """Per model version and gender: the score threshold that keeps false positives at the overall rate.
+
+    The thresholds and every scored event with its new prediction are stored."""
+    scored = reusable(_scored(spark, d).where("SCORE IS NOT NULL AND NOT isnan(SCORE)"))
+    store = _store(spark, d, "fair_thresholds")
+    found = store.write(thresholds.fair_thresholds(scored), "thresholds")
+    store.write(thresholds.apply_thresholds(scored, found), "fair_predictions")
+    return found
+
+
+def weak_slices(spark: SparkSession, d: str) -> DataFrame:
+    """Applicant groups, by one attribute or two, where a model version is clearly less accurate than overall."""
+    people = slices.with_value_groups(table(spark, d, "application_train").dropDuplicates([KEY]), [KEY, "TARGET"])
+    scores = table(spark, d, "model_scores").select("score_id", "ingested_at", "model_version", "PREDICTION", KEY)
+    events = metrics.first_arrivals(scores).where("PREDICTION IS NOT NULL").select("model_version", "PREDICTION", KEY)
+    return slices.weak_slices(reusable(events.join(people, KEY)), [c for c in people.columns if c not in (KEY, "TARGET")])
+
+
+def feature_information_value(spark: SparkSession, d: str) -> DataFrame:
+    """How well each feature of the merged training table separates defaulted from repaid loans."""
+    base = jobs.clean_applications(table(spark, d, "application_train").dropDuplicates([KEY]))
+    merged = reusable(rollup.join_features(base, list(_children(spark, d).values()), KEY))
+    return slices.information_value(merged, [c for c in merged.columns if c not in (KEY, "TARGET")])
+
+
 def remove_correlation(spark: SparkSession, d: str) -> DataFrame:
     """Six applicant features with their linear dependence on gender removed."""
     return decorrelate(table(spark, d, "application_train"), "CODE_GENDER", AUDITED_FEATURES, 1.0, keep=[KEY, "TARGET"])

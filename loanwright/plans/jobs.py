@@ -11,8 +11,9 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from loanwright.functions.columns import log, require_columns
@@ -145,6 +146,26 @@ def feature_audit_job(
     return audit(scored, "CODE_GENDER", "TARGET", "PREDICTION", threshold, min_group_size)
 
 
+def _delivered(drops: DataFrame, schema: StructType, store: StageStore, key: str, label: str) -> DataFrame:
+    """Records of all drops as `record`, a struct of the schema's columns, with path, _line and modification_time.
+
+    Files delivered before under another name are skipped. Stores the records as delivered, and
+    apart those whose key is no whole number or whose label is not 0 or 1, which are left out.
+    """
+    fresh = drops.join(repeated_drops(drops).select("path"), "path", "left_anti")
+    texts, _ = drop_records(select_drops(fresh), line_no="_line")
+    for name in {key, label} - set(texts.columns):
+        texts = texts.withColumn(name, F.lit(None).cast("string"))
+    texts = store.write(texts, "delivered_records")
+    fit = {f.name: c for f, c in zip(schema.fields, cast_texts(texts, schema))}
+    good = fit[key].isNotNull() & F.coalesce(fit[label].isin(0, 1), F.lit(False))
+    store.write(texts.where(~good), "quarantined_records")
+
+    record = F.struct(*fit.values()).alias("record")
+    times = fresh.select("path", "modification_time")
+    return texts.where(good).select("path", "_line", record).join(times, "path")
+
+
 def refresh_training_set(
     base: DataFrame, drops: DataFrame, store: StageStore, key: str = KEY, label: str = "TARGET", stage: str = "training_set"
 ) -> DataFrame:
@@ -159,23 +180,30 @@ def refresh_training_set(
     Stores the records as delivered, those set aside (with path and line), and the training
     table, which is returned.
     """
-    fresh = drops.join(repeated_drops(drops).select("path"), "path", "left_anti")
-    texts, _ = drop_records(select_drops(fresh), line_no="_line")
-    for name in {key, label} - set(texts.columns):
-        texts = texts.withColumn(name, F.lit(None).cast("string"))
-    texts = store.write(texts, "delivered_records")
-    fit = {f.name: c for f, c in zip(base.schema.fields, cast_texts(texts, base.schema))}
-    good = fit[key].isNotNull() & F.coalesce(fit[label].isin(0, 1), F.lit(False))
-    store.write(texts.where(~good), "quarantined_records")
-
-    record = F.struct(*fit.values()).alias("record")
-    times = fresh.select("path", "modification_time")
-    dated = texts.where(good).select("path", "_line", record).join(times, "path")
+    dated = _delivered(drops, base.schema, store, key, label)
     latest = dated.groupBy(F.col("record")[key].alias("_key")).agg(F.max(F.struct("modification_time", "path", "_line", "record")).alias("last"))
     added = latest.select("last.record.*").join(base.select(key), key, "left_anti").select(*base.columns)
     return store.write(base.dropDuplicates([key]).unionByName(added), stage, key)
 
 
+def record_history(drops: DataFrame, schema: StructType, store: StageStore, key: str = KEY, label: str = "TARGET") -> DataFrame:
+    """Every version of each applicant's record with the time it was valid, stored.
+
+    Of an applicant's records of one delivery time the last counts (by path, then line). One that
+    equals the record before it starts no new version; values that return after a change do.
+    valid_to is when the next version starts, null for the newest. Records are read, and set
+    aside, as in `refresh_training_set`.
+    """
+    dated = _delivered(drops, schema, store, key, label)
+    last = dated.groupBy(F.col("record")[key].alias("_key"), "modification_time").agg(F.max_by("record", F.struct("path", "_line")).alias("record"))
+    order = Window.partitionBy("_key").orderBy("modification_time")
+    changed = last.withColumn("before", F.lag("record").over(order)).where("NOT (record <=> before)")
+    versions = changed.withColumn("valid_to", F.lead("modification_time").over(order))
+    values = [F.col("record")[c].alias(c) for c in schema.names if c != key]
+    history = versions.select(F.col("_key").alias(key), F.col("modification_time").alias("valid_from"), "valid_to", *values)
+    return store.write(history, "record_history", key)
+
+
 def schema_check_job(
     spark: SparkSession,
     train: DataFrame,
