@@ -90,36 +90,39 @@ def _before(df: DataFrame, group: list[str], bucket: str, order: list[str], valu
 def schedule(sizes: DataFrame, length: int, window: int, weights: dict[str, float] | None = None) -> DataFrame:
     """Order documents by deficit round-robin and give each piece its place in a sequence.
 
-    sizes: doc_id, source, n_tokens. Each source is a queue in hashed order, with long
+    sizes: doc_id, source, n_tokens, and `row`, unique, if a doc_id may occur twice. Each source is a queue in hashed order, with long
     documents cut into parts of at most `length` tokens. Every round adds window * share
     tokens to a source's credit, and the source sends parts while its credit covers them; what
     is left stays for the next round. A part that ends at token e of its queue is therefore
     sent in round ceil(e / (window * share)), whichever task works that out.
 
-    Returns doc_id, first (its document's tokens before the piece), length, sequence_id and
+    Returns doc_id, row, first (its document's tokens before the piece), length, sequence_id and
     offset. Sequences hold `length` tokens; what remains at the end fills sequences whose
     sizes are powers of two, so nothing is padded.
     """
+    if "row" not in sizes.columns:
+        sizes = sizes.withColumn("row", F.lit(0))
     docs, tokens = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
     bits = max(1, math.ceil(math.log2(docs / DOCS_PER_BUCKET + 1)))
     parts = sizes.selectExpr(
         "doc_id",
+        "row",
         "coalesce(source, '') AS source",
         "xxhash64(doc_id) AS mixed",
         f"explode(transform(sequence(0L, (n_tokens - 1) div {length}), i -> i * {length})) AS first",
         "n_tokens",
     ).selectExpr(
-        "doc_id", "source", "mixed", f"shiftright(mixed, {64 - bits}) AS bucket", "first",
+        "doc_id", "row", "source", "mixed", f"shiftright(mixed, {64 - bits}) AS bucket", "first",
         f"least({length}L, n_tokens - first) AS size",
     )
-    queued = _before(parts, ["source"], "bucket", ["mixed", "doc_id", "first"], "size")
+    queued = _before(parts, ["source"], "bucket", ["mixed", "doc_id", "row", "first"], "size")
     if weights:
         share = "CASE source " + " ".join(f"WHEN {_quoted(k)} THEN {v / sum(weights.values())!r}D" for k, v in weights.items())
         share += f" ELSE CAST(total AS double) / {tokens} END"
     else:
         share = f"CAST(total AS double) / {tokens}"
     rounds = queued.selectExpr(
-        "doc_id", "source", "first", "size", "start AS queued_at", f"CAST(ceil((start + size) / ({window} * {share})) AS bigint) AS round"
+        "doc_id", "row", "source", "first", "size", "start AS queued_at", f"CAST(ceil((start + size) / ({window} * {share})) AS bigint) AS round"
     ).withColumn("block", F.expr(f"round div {ROUNDS_PER_BLOCK}"))
     placed = _before(rounds, [], "block", ["round", "source", "queued_at"], "size")
     full, rest = divmod(tokens, length)
@@ -132,10 +135,11 @@ def schedule(sizes: DataFrame, length: int, window: int, weights: dict[str, floa
     regular = f"struct(q AS id, q * {length} AS a, (q + 1) * {length} AS b)"
     sequences = f"flatten(transform(sequence(start div {length}, (start + size - 1) div {length}), q -> "
     sequences += f"CASE WHEN q < {full} THEN array({regular}) ELSE array({', '.join(last) or regular}) END))"
-    return placed.selectExpr("doc_id", "first", "start", "size", f"inline({sequences})").where(
+    return placed.selectExpr("doc_id", "row", "first", "start", "size", f"inline({sequences})").where(
         "a < start + size AND b > start"
     ).selectExpr(
         "doc_id",
+        "row",
         "first + greatest(a, start) - start AS first",
         "least(b, start + size) - greatest(a, start) AS length",
         "id AS sequence_id",
@@ -160,17 +164,18 @@ def pack_documents(
     docs: doc_id, text, source; other columns are ignored. Every `window` tokens hold each
     source in its target share, give or take a part of `length` tokens: by default its share
     of the corpus, or else what `weights` says. Null and empty texts give one token, end_id;
-    a null source is a source of its own; an empty table gives no rows.
+    a null source is a source of its own; an empty table gives no rows. Every row is a document of
+    its own, also one whose doc_id or text occurs before.
 
     Returns one row per piece: doc_id, start (its document's tokens before it), length,
     doc_tokens, sequence_id, offset and `ids` (little-endian unsigned 32-bit).
     """
-    tokens = stored(tokenize(docs, vocabulary_file, end_id), "token-ids")
-    pieces = schedule(tokens.select("doc_id", "source", "n_tokens"), length, window, weights)
-    of_doc = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("first", "length", "sequence_id", "offset")).alias("pieces"))
+    tokens = stored(tokenize(docs, vocabulary_file, end_id).withColumn("row", F.monotonically_increasing_id()), "token-ids")
+    pieces = schedule(tokens.select("doc_id", "row", "source", "n_tokens"), length, window, weights)
+    of_doc = pieces.groupBy("row").agg(F.collect_list(F.struct("first", "length", "sequence_id", "offset")).alias("pieces"))
     # The ids stay one value per document while its pieces are cut from it.
     cut = "transform(pieces, p -> struct(p.first AS start, p.length, p.sequence_id, p.offset, substring(ids, CAST(4 * p.first + 1 AS int), CAST(4 * p.length AS int)) AS ids))"
-    joined = tokens.select("doc_id", "n_tokens", "ids").join(of_doc, "doc_id")
+    joined = tokens.select("doc_id", "row", "n_tokens", "ids").join(of_doc, "row")
     return joined.selectExpr("doc_id", "n_tokens AS doc_tokens", f"inline({cut})").select(
         "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"
     )
