@@ -68,20 +68,26 @@ TOKENS = r"""array_distinct(concat(
     transform(filter(split(regexp_extract(url, '\\?([^#]*)', 1), '&'), x -> x <> ''), x -> concat('query:', split(x, '=')[0]))))"""
 
 
-def mine_rules(judged: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8) -> list[TokenRule]:
+def mine_rules(
+    judged: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8, min_decided: float = 0.5
+) -> list[TokenRule]:
     """Token combinations that foretell a verdict, found by FP-growth over all judged URLs.
 
-    judged: url, host, path, verdict; rows without a verdict are left out. A rule is dropped
+    judged: url, host, path, verdict; rules count rows with a verdict only. A token says nothing if
+    fewer than min_decided of the URLs that hold it have one: where just the German pages of a
+    domain are judged, their verdict is not the domain's. A rule is dropped
     when part of its tokens already gives the same verdict with the same confidence or more. So
     a token that only ever meets one verdict is a rule by itself and in no other, and
     combinations are sought only among the other tokens that min_support of the URLs hold.
     """
-    items = judged.where("verdict IS NOT NULL").selectExpr(f"{TOKENS} AS tokens", "verdict")
+    urls = judged.selectExpr(f"{TOKENS} AS tokens", "verdict")
+    items = urls.where("verdict IS NOT NULL")
     total = items.count()
-    tokens = items.selectExpr("explode(tokens) AS token", "verdict").groupBy("token").agg(
-        F.count(F.lit(1)).alias("n"), F.min("verdict").alias("verdict"), F.expr("min(verdict) <> max(verdict)").alias("mixed")
+    tokens = urls.selectExpr("explode(tokens) AS token", "verdict").groupBy("token").agg(
+        F.count("verdict").alias("n"), F.count(F.lit(1)).alias("held"), F.min("verdict").alias("verdict"), F.expr("min(verdict) <> max(verdict)").alias("mixed")
     )
-    common = tokens.where(F.col("n") >= math.ceil(min_support * total)).collect()
+    enough = (F.col("n") >= max(1, math.ceil(min_support * total))) & (F.col("n") >= min_decided * F.col("held"))
+    common = tokens.where(enough).collect()
     rules = [TokenRule(frozenset([r["token"]]), r["verdict"], 1.0, r["n"] / total) for r in common if not r["mixed"]]
     mixed = ", ".join(_text(r["token"]) for r in common if r["mixed"])
     if mixed:

@@ -315,6 +315,27 @@ def test_url_rules_use_every_token(spark):
     assert [got[i] for i in range(50, 54)] == [("block", 1.0), ("allow", 1.0)] * 2
 
 
+def test_verdict_on_part_of_a_domain_is_not_the_domains(spark):
+    rules = [urls.HostRule("block", "shop.com", "/de/"), urls.HostRule("allow", "org")]
+    paths = [f"{lang}/{i}" for lang in ("de", "en", "fr") for i in range(20)]
+    rows = [(i, f"http://{host}/{p}") for i, (host, p) in enumerate((h, p) for h in ("www.shop.com", "a.org") for p in paths)]
+    pages = spark.createDataFrame([(*r, "x", "y") for r in rows], "page_id long, url string, host string, tokens string")
+    got = {r.page_id: (r.rule, r.verdict) for r in urls.filter_urls(pages, rules).collect()}
+    assert {got[i] for i, u in rows if "shop.com/de" in u} == {("shop.com/de/", "block")}
+    assert {got[i] for i, u in rows if "shop.com/en" in u or "shop.com/fr" in u} == {(None, "allow")}
+
+
+def test_packing_takes_repeated_rows_as_documents_of_their_own(spark, folder):
+    rows = [(1, "one two three " * 30, "a"), (1, "one two three " * 30, "a"), (1, "four", "b"), (2, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = packing.pack_documents(docs, os.path.join(folder, "word_bpe_49k.json"), length=64, window=128).collect()
+    library = Tokenizer.from_file(os.path.join(folder, "word_bpe_49k.json"))
+    sizes = [len(library.encode(t or "", add_special_tokens=False).ids) + 1 for _, t, _ in rows]
+    assert sum(p.length for p in pieces) == sum(sizes) and sum(p.start == 0 for p in pieces) == len(rows)
+    places = sorted((p.sequence_id, p.offset, p.length) for p in pieces)
+    assert all(b[1] == (a[1] + a[2] if a[0] == b[0] else 0) for a, b in zip(places, places[1:]))
+
+
 def test_empty_tables(spark, folder):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     word_file, byte_file = os.path.join(folder, "word_bpe_49k.json"), os.path.join(folder, "byte_bpe_50k.json")
