@@ -22,7 +22,7 @@ from loanwright.operators.arrears import arrears_features as arrears
 from loanwright.operators.decorrelate import fit_group_shifts
 from loanwright.operators.decorrelate import remove_correlation as decorrelate
 from loanwright.operators.model import feature_columns, train_and_score
-from loanwright.plans import jobs
+from loanwright.plans import jobs, retraining
 from loanwright.plans.stages import StageStore, input_fingerprint, shared_folder
 from loanwright.sources import drops as drop_io
 from loanwright.sources.tables import read_table, write_table
@@ -642,3 +642,17 @@ def score_test_applicants(spark: SparkSession, d: str) -> DataFrame:
     """Default-risk scores for the applicants to score, from a model fit on all labelled rows."""
     return train_and_score(merged_training(spark, d, reuse=True), test_features(spark, d), KEY, "TARGET")
 
+
+
+def retrain_and_promote(spark: SparkSession, d: str) -> DataFrame:
+    """A model trained on the refreshed training set against the deployed one, on held-out applicants."""
+    store = _store(spark, d, "retrain_and_promote")
+    known = table(spark, d, "application_train")
+    refreshed = jobs.refresh_training_set(known, _all_drops(spark, d), store, KEY)
+    features = [reusable(f) for f in _children(spark, d).values()]
+    wide = reusable(rollup.join_features(jobs.clean_applications(refreshed), features, KEY))
+    waiting = rollup.join_features(jobs.clean_applications(table(spark, d, "application_test")), features, KEY)
+    held_out = known.where(in_holdout(col(KEY), 42, "01")).select(KEY)
+    return retraining.retrain_and_promote(
+        wide.join(held_out, KEY, "left_anti"), wide.join(held_out, KEY, "left_semi"), waiting, table(spark, d, "model_scores"), store, KEY
+    )
