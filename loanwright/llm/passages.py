@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanwright.llm.storage import stored
+from loanwright.llm.storage import discard, stored
 from loanwright.llm.suffixes import common_prefixes, suffix_order
 
 GRAM = 32
@@ -212,11 +212,13 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     originals = sums.groupBy("sum").agg(F.min("doc_id").alias("first_id"))
     copies = sums.join(originals, "sum").where("doc_id <> first_id").selectExpr("doc_id", "0L AS start", "CAST(size AS bigint) AS stop")
     copies = stored(copies, "text-copies")
+    discard(sums)
 
     found = stored(_find_anchors(whole.join(copies.select("doc_id"), "doc_id", "left_anti"), length), "anchors", "zstd")
     low, high, most = F.min("digest").alias("low"), F.max("digest").alias("high"), F.max("weight").alias("most")
     shared = found.groupBy("anchor").agg(low, high, most, F.count(F.lit(1)).alias("n")).where("n > 1 OR most > 1")
     wanted = stored(found.join(shared.selectExpr("anchor", "low <> high OR most > 1 AS mixed"), "anchor"), "shared-anchors", "zstd")
+    discard(found)
     place = F.min(F.struct("doc_id", "first", "last", "weight")).alias("at")
     kinds = stored(wanted.groupBy("anchor", "digest", "mixed").agg(place, F.count(F.lit(1)).alias("n")), "different-segments", "zstd")
     others = wanted.join(kinds.where("n > 1").select("anchor", "digest", "at"), ["anchor", "digest"])
