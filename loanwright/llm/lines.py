@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanwright.llm.storage import stored
+from loanwright.llm.storage import discard, stored
 
 BLANKS = r"' \t\n\u000B\u000C\r'"
 BLANK_RUN = r"'[ \\t-\\r]+'"
@@ -86,7 +86,9 @@ def _near_copies(docs: DataFrame, candidates: DataFrame, min_words: int) -> Data
     earliest = stored(earliest.where("a <> b").select("variant", "first"), "shared-variants")
     pairs = variants.join(earliest, "variant").where("first.at < at AND first.line_hash <> line_hash")
     pairs = pairs.groupBy("line_hash").agg(F.min(F.struct("first", "before", "after")).alias("hit"))
-    pairs = pairs.selectExpr("line_hash", "hit.first.line_hash AS first_hash", "hit.before", "hit.after")
+    pairs = stored(pairs.selectExpr("line_hash", "hit.first.line_hash AS first_hash", "hit.before", "hit.after"), "close-lines")
+    discard(variants)
+    discard(earliest)
     mine = texts.select("line_hash", F.col("words").alias("a"))
     theirs = texts.select(F.col("line_hash").alias("first_hash"), F.col("words").alias("b"))
     same = (
