@@ -38,7 +38,8 @@ class GroupShifts:
         A group that the fitted table lacks is not shifted.
         """
         base = df.select(*[col(k).alias(k) for k in keep], col(self.sensitive).alias("_group"), *self._filled(df))
-        joined = base.join(self.shifts, F.col("_group").eqNullSafe(F.col("_g")), "left")
+        # Spark cannot tell how small the shifts are; unasked, it would send each group's rows to one task.
+        joined = base.join(F.broadcast(self.shifts), F.col("_group").eqNullSafe(F.col("_g")), "left")
         freed = [(col(f) - F.lit(alpha) * F.coalesce(f"_d_{i}", F.lit(0.0))).alias(f) for i, f in enumerate(self.features)]
         return joined.select(*[col(k) for k in keep], *freed)
 
@@ -64,7 +65,7 @@ def fit_group_shifts(df: DataFrame, sensitive: str, features: Sequence[str], imp
             for i in range(len(features))
         ],
     )
-    # One row per group, so Spark knows the size and need not shuffle the table by group.
+    # Fetched once, so that applying the shifts does not repeat the aggregate.
     return replace(fitted, shifts=df.sparkSession.createDataFrame(shift.collect(), shift.schema))
 
 

@@ -42,6 +42,12 @@ def test_decorrelated_features_have_equal_group_means(spark):
     assert [x.b for x in same] == [10.0, 6.0, 5.0, 7.0, 2.0]
 
 
+def test_removing_dependence_leaves_rows_of_a_group_in_their_partitions(spark):
+    df = spark.range(0, 400, 1, 4).selectExpr("id", "'F' AS g", "CAST(id AS double) AS x")
+    adjusted = remove_correlation(df, "g", ["x"], keep=["id"]).groupBy(F.spark_partition_id().alias("part")).count()
+    assert [r["count"] for r in adjusted.collect()] == [100] * 4
+
+
 def test_risk_model_beats_chance_on_held_out_rows(spark, data_root):
     from loanwright.operators.model import area_under_roc
 
