@@ -146,3 +146,12 @@ def test_arrears_add_up_partial_payments(spark):
     columns = "SK_ID_CURR long, SK_ID_PREV long, NUM_INSTALMENT_VERSION double, NUM_INSTALMENT_NUMBER int"
     payments = spark.createDataFrame(rows, columns + ", DAYS_INSTALMENT double, AMT_INSTALMENT double, DAYS_ENTRY_PAYMENT double, AMT_PAYMENT double")
     assert sorted(map(tuple, arrears_features(payments).collect())) == [(1, 2, 1, 100.0, 20.0), (2, 2, 1, 50.0, 4.0)]
+
+
+def test_arrears_need_one_sort_and_no_table_of_instalments(spark):
+    columns = "SK_ID_CURR long, SK_ID_PREV long, NUM_INSTALMENT_VERSION double, NUM_INSTALMENT_NUMBER int"
+    payments = spark.createDataFrame([], columns + ", DAYS_INSTALMENT double, AMT_INSTALMENT double, DAYS_ENTRY_PAYMENT double, AMT_PAYMENT double")
+    plan = arrears_features(payments)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("HashAggregate(keys=[SK_ID_CURR#") == plan.count("HashAggregate(") == 2
+    prepared = arrears_features(payments)._jdf.queryExecution().executedPlan().toString()
+    assert prepared.count("Sort [") == 1 and "HashAggregate(keys=[SK_ID_CURR#" in prepared
