@@ -80,15 +80,16 @@ def _near_copies(docs: DataFrame, candidates: DataFrame, min_words: int) -> Data
         "i -> struct(i AS before, n - cut - i AS after, xxhash64(head[i], tail[n - cut - i]) AS variant))))"
     )
     variants = stored(chained.selectExpr("at", "line_hash", f"inline({variants})"), "line-variants")
-    # Most variants belong to one line only; the few others decide, so their table is stored by itself.
-    hashes = F.min("line_hash").alias("a"), F.max("line_hash").alias("b")
-    earliest = variants.groupBy("variant").agg(F.min(F.struct("at", "line_hash")).alias("first"), *hashes)
-    earliest = stored(earliest.where("a <> b").select("variant", "first"), "shared-variants")
-    pairs = variants.join(earliest, "variant").where("first.at < at AND first.line_hash <> line_hash")
+    # No line has a variant twice, and most variants belong to one line only. So they are counted
+    # first, which moves little, and only the few others are compared by position.
+    counted = variants.groupBy("variant").count().where("count > 1").select("variant")
+    shared = stored(variants.join(stored(counted, "shared-variants"), "variant", "left_semi"), "lines-of-variants")
+    discard(variants)
+    earliest = shared.groupBy("variant").agg(F.min(F.struct("at", "line_hash")).alias("first"))
+    pairs = shared.join(earliest, "variant").where("first.at < at AND first.line_hash <> line_hash")
     pairs = pairs.groupBy("line_hash").agg(F.min(F.struct("first", "before", "after")).alias("hit"))
     pairs = stored(pairs.selectExpr("line_hash", "hit.first.line_hash AS first_hash", "hit.before", "hit.after"), "close-lines")
-    discard(variants)
-    discard(earliest)
+    discard(shared)
     mine = texts.select("line_hash", F.col("words").alias("a"))
     theirs = texts.select(F.col("line_hash").alias("first_hash"), F.col("words").alias("b"))
     same = (

@@ -14,7 +14,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
-from loanwright.llm import queries
+from loanwright.llm import lines, queries
 from loanwright.llm.exact import equal_texts
 from loanwright.llm.prefixes import shared_beginnings
 from loanwright.llm.repeats import collapse_repeats
@@ -126,3 +126,13 @@ def test_shared_beginnings_of_few_rows(spark):
     twice = spark.createDataFrame([(4, 1, "user", "a b"), (4, 1, "user", "a b"), (None, 1, "user", "c")], schema)
     found = {(r.depth, r.n_convs, r.n_leaves, r.saved_words) for r in shared_beginnings(twice).collect()}
     assert found == {(0, 1, 1, 0), (1, 1, 1, 0), (2, 1, 1, 0)}
+
+
+def test_line_variants_are_counted_before_their_lines_are_moved(spark, monkeypatch):
+    columns, store = {}, lines.stored
+    monkeypatch.setattr(lines, "stored", lambda df, name: columns.update({name: df.columns}) or store(df, name))
+    texts = ["a a a a b b b b", "a a a b b b b b", "a a a a a b b b b", "c a a a b b b b", "one two three four five six seven eight"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = lines.repeated_lines(docs).collect()
+    assert sorted((r.doc_id, r.removed) for r in removed) == [(1, [0]), (2, [0]), (3, [0])]
+    assert columns["shared-variants"] == ["variant"]
